@@ -12,9 +12,15 @@ than rebuilt; otherwise a full load builds and publishes it first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from starhouse.plans import analytics
-from starhouse.plans.loads import full_load
+from pyspark.sql import functions as F
+
+from starhouse import storage
+from starhouse.operators import dimensions as dims
+from starhouse.operators import reasons
+from starhouse.operators.checks import require_unique
+from starhouse.operators.current import keep_latest
+from starhouse.plans import analytics, history, integrity
+from starhouse.plans.loads import build_full_star, full_load
 from starhouse.plans.store import StarStore
 from starhouse.sources.tables import (
     DISTRICT_CENSUS,
@@ -47,6 +53,87 @@ def published_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return store.read()
 
 
+def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current notices: the latest version of each notice id."""
+    return keep_latest(notices(spark, data_dir))
+
+
+def build_dim_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District dimension from the district census file."""
+    return dims.build_dim_district(census(spark, data_dir)[0])
+
+
+def build_dim_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighborhood dimension from the neighborhood census file."""
+    return dims.build_dim_neighborhood(census(spark, data_dir)[1])
+
+
+def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location dimension from the current notices' (city, state, zip) triples."""
+    return dims.build_dim_location(current(spark, data_dir))
+
+
+def notice_reason_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current notice's ordered reason codes."""
+    return reasons.notice_reason_sets(current(spark, data_dir))
+
+
+def _groups_with_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    masked = reasons.with_reason_mask(current(spark, data_dir))
+    return reasons.build_reason_groups(masked), masked
+
+
+def build_reason_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One key per distinct reason combination, with its member keys and notice count."""
+    groups, masked = _groups_with_counts(spark, data_dir)
+    counts = masked.groupBy("reason_mask").agg(F.count(F.lit(1)).alias("notices"))
+    return groups.join(F.broadcast(counts), "reason_mask").select(
+        "reason_group_key", "concat_reason", "reason_keys", "notices"
+    )
+
+
+def build_reason_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge rows linking each reason group to its member reasons."""
+    groups, _ = _groups_with_counts(spark, data_dir)
+    return reasons.bridge_rows(groups)
+
+
+def assign_reason_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current notice's reason group key."""
+    groups, masked = _groups_with_counts(spark, data_dir)
+    return reasons.assign_groups(masked, groups).select("eviction_id", "reason_group_key")
+
+
+def bridge_to_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's sorted member key list, rebuilt from the bridge."""
+    groups, _ = _groups_with_counts(spark, data_dir)
+    return reasons.bridge_to_sets(reasons.bridge_rows(groups)).select("reason_group_key", "rk_array")
+
+
+def build_fact_evictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact row per current notice, checked for repeated keys."""
+    districts, hoods = census(spark, data_dir)
+    fact = storage.cut_lineage(build_full_star(notices(spark, data_dir), districts, hoods).star["fact_evictions"])
+    require_unique(fact.select("eviction_key"), ["eviction_key"], "fact_evictions")
+    return fact
+
+
+def full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the seven star tables into a new location; returns the fact table."""
+    districts, hoods = census(spark, data_dir)
+    store = StarStore(spark, storage.fresh_path(spark, "full-load"))
+    version = full_load(store, notices(spark, data_dir), districts, hoods)
+    return store.read(version)["fact_evictions"]
+
+
+def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the full-load star to a new location; one row per published table."""
+    districts, hoods = census(spark, data_dir)
+    store = StarStore(spark, storage.fresh_path(spark, "published"))
+    version = full_load(store, notices(spark, data_dir), districts, hoods)
+    return store.publish_report(version)
+
+
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices filed per calendar month."""
     return analytics.monthly_trend(published_star(spark, data_dir))
@@ -120,3 +207,95 @@ def rolling_30day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear trend of monthly notice counts per district over the last 24 months."""
     return analytics.district_trend_fit(published_star(spark, data_dir))
+
+
+def keep_latest_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current version per notice id, with version and raw-id counts."""
+    return history.keep_latest_notice(notices(spark, data_dir))
+
+
+def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the required notice fields."""
+    return history.required_fields_check(notices(spark, data_dir))
+
+
+def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or NULL notice ids in the complete snapshot."""
+    return history.unique_key_check(notices(spark, data_dir))
+
+
+def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows created or updated within 31 days before the latest landing date."""
+    return history.lookback_rows(notices(spark, data_dir))
+
+
+def census_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Census cells that do not cast strictly to their numeric type."""
+    return history.census_errors(*census(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions that landed later than the lookback window allows."""
+    return history.late_arrivals(notices(spark, data_dir))
+
+
+def notice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct version of each notice with its changed columns."""
+    return history.notice_version_history(notices(spark, data_dir))
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, changed, unchanged and dropped notices per landed snapshot."""
+    return history.snapshot_diff(notices(spark, data_dir))
+
+
+def notices_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notice table as landed snapshots showed it 180 days after the first."""
+    return history.notices_as_of(notices(spark, data_dir))
+
+
+def filing_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filing-to-source lag statistics per filing year."""
+    return history.filing_lag_stats(current(spark, data_dir))
+
+
+def active_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current notices with a running constraint period, per district."""
+    feed = notices(spark, data_dir)
+    return history.active_constraints(keep_latest(feed), history.latest_landing_date(feed))
+
+
+def repeat_addresses_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 addresses with the most current notices."""
+    return history.repeat_addresses_topk(current(spark, data_dir))
+
+
+def reason_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pair of reasons is cited on one notice."""
+    return history.reason_cooccurrence(current(spark, data_dir))
+
+
+def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct addresses per neighborhood."""
+    return history.approx_distinct_addresses(notices(spark, data_dir))
+
+
+def approx_filing_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate filing-lag quantiles per supervisor district."""
+    return history.approx_filing_lag_quantiles(current(spark, data_dir))
+
+
+def approx_top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighborhoods holding more than 5% of landed rows."""
+    return history.approx_top_neighborhoods(notices(spark, data_dir))
+
+
+def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts of the star's invariants."""
+    return integrity.star_integrity(published_star(spark, data_dir), current(spark, data_dir))
+
+
+def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values that resolve to no dimension member."""
+    star = published_star(spark, data_dir)
+    return integrity.lookup_misses(star["fact_evictions"], current(spark, data_dir))
