@@ -15,24 +15,26 @@ LATEST_ORDER = ("updated_at", "raw_id", "landed_at")
 
 def keep_latest(
     df: DataFrame,
-    key: str = "eviction_id",
+    key: str | Sequence[str] = "eviction_id",
     order: Sequence[str] = LATEST_ORDER,
 ) -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``order`` tuple.
 
-    Rows equal in ``order`` are copies, so the pick is deterministic.  The
-    choice is a ``max`` over a struct led by the order columns; it is
-    aggregated map-side first, so a key holding a large share of the rows
-    never lands whole in one task.
+    ``key`` may name several columns; the first must be non-NULL.  Rows
+    equal in ``order`` are copies, so the pick is deterministic.  The choice
+    is a ``max`` over a struct led by the order columns; it is aggregated
+    map-side first, so a key holding a large share of the rows never lands
+    whole in one task.
     """
-    order = [c for c in order if c in df.columns]
-    rest = [c for c in df.columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else list(key)
+    order = [c for c in order if c in df.columns and c not in keys]
+    rest = [c for c in df.columns if c not in keys and c not in order]
     picked = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        df.where(F.col(keys[0]).isNotNull())
+        .groupBy(*keys)
         .agg(F.max(F.struct(*order, *rest)).alias("_row"))
     )
-    return picked.select(key, *[F.col("_row." + c).alias(c) for c in order + rest]).select(
+    return picked.select(*keys, *[F.col("_row." + c).alias(c) for c in order + rest]).select(
         *df.columns
     )
 

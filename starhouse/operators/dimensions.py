@@ -18,6 +18,9 @@ from starhouse.model import (
 )
 from starhouse.operators.keys import max_key, number_members, with_unknown
 
+# Snapshot sequence number of a row when several snapshots are applied at once.
+SEQ = "_seq"
+
 
 class CensusError(ValueError):
     """A census file that must not be loaded."""
@@ -107,18 +110,20 @@ def build_dim_neighborhood(raw: DataFrame) -> DataFrame:
     return _census_dim(neighborhood_source(raw), "neighborhood_key", "neighborhood")
 
 
-def upsert_by_name(target: DataFrame, source: DataFrame, key_col: str, name_col: str) -> DataFrame:
+def upsert_by_name(
+    target: DataFrame, source: DataFrame, key_col: str, name_col: str, validated: bool = False
+) -> DataFrame:
     """Type-1 upsert by natural name.
 
     A matched name keeps its key and takes every source attribute, NULLs
     included; a new name gets the next key in binary name order; a name
     missing from the source stays as it is; the unknown member never changes.
+    ``validated`` sources have passed :func:`validate_census` already.
     """
-    if source.where(F.col(name_col) == F.lit(UNKNOWN)).limit(1).count():
-        raise CensusError(f"source {name_col} may not be {UNKNOWN!r}")
-    dupes = source.groupBy(name_col).count().where("count > 1").limit(5).collect()
-    if dupes:
-        raise CensusError(f"repeated {name_col} in source: {dupes}")
+    if not validated:
+        problems = census_name_problems(source, name_col).limit(5).collect()
+        if problems:
+            raise CensusError(f"source {name_col} NULL, repeated or {UNKNOWN!r}: {problems}")
     keys = target.where(F.col(key_col) != UNKNOWN_KEY).select(key_col, name_col)
     matched = source.join(keys, name_col, "inner")
     fresh = number_members(
@@ -132,13 +137,20 @@ def upsert_by_name(target: DataFrame, source: DataFrame, key_col: str, name_col:
 def location_triples(notices: DataFrame) -> DataFrame:
     """Distinct (city, state, zip_code) with NULL parts read as 'Unknown'.
 
-    The all-'Unknown' triple is the unknown member and is left out.
+    The all-'Unknown' triple is the unknown member and is left out.  When the
+    notices span several snapshots (column ``_seq``), each triple carries the
+    first snapshot it appears in.
     """
-    triples = notices.select(
+    parts = [
         triple_part(F.col("city")).alias("city"),
         triple_part(F.col("state")).alias("state"),
         triple_part(F.col("zip")).alias("zip_code"),
-    ).distinct()
+    ]
+    if SEQ in notices.columns:
+        # Several snapshots at once: keep the first snapshot each triple appears in.
+        triples = notices.groupBy(*parts).agg(F.min(SEQ).alias(SEQ))
+    else:
+        triples = notices.select(*parts).distinct()
     return triples.where(
         ~((F.col("city") == UNKNOWN) & (F.col("state") == UNKNOWN) & (F.col("zip_code") == UNKNOWN))
     )
@@ -149,21 +161,25 @@ LOCATION_ORDER = ["city", "state", "zip_code"]
 
 def build_dim_location(notices: DataFrame) -> DataFrame:
     """Location dimension keyed 1..n in binary order of the triple, plus -1."""
-    keyed = number_members(location_triples(notices), LOCATION_ORDER, "location_key", bounded=False)
+    keyed = number_members(location_triples(notices), LOCATION_ORDER, "location_key", bounded=None)
     keyed = keyed.select("location_key", *LOCATION_ORDER)
     return with_unknown(
         keyed, {"location_key": UNKNOWN_KEY, "city": UNKNOWN, "state": UNKNOWN, "zip_code": UNKNOWN}
     )
 
 
-def new_locations(previous: DataFrame, notices: DataFrame) -> DataFrame:
-    """Triples of ``notices`` the dimension lacks, keyed after its maximum."""
+def new_locations(
+    previous: DataFrame, notices: DataFrame, start: int | None = None, bounded: bool | None = None
+) -> DataFrame:
+    """Triples of ``notices`` the dimension lacks, keyed after its maximum (or ``start``)."""
     unseen = location_triples(notices).join(
         previous.select(*LOCATION_ORDER), LOCATION_ORDER, "left_anti"
     )
-    keyed = number_members(
-        unseen, LOCATION_ORDER, "location_key", start=max_key(previous, "location_key"), bounded=False
-    )
+    if start is None:
+        start = max_key(previous, "location_key")
+    # Members of an earlier snapshot are numbered before those of a later one.
+    order = ([SEQ] if SEQ in unseen.columns else []) + LOCATION_ORDER
+    keyed = number_members(unseen, order, "location_key", start=start, bounded=bounded)
     return keyed.select("location_key", *LOCATION_ORDER)
 
 

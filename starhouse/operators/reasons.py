@@ -20,6 +20,7 @@ from starhouse.functions.reasons import (
     reason_count,
     reason_mask,
 )
+from starhouse.operators.dimensions import SEQ
 from starhouse.operators.keys import max_key, number_members
 
 GROUP_ORDER_TEXT = "text"
@@ -43,28 +44,43 @@ def notice_reason_sets(notices: DataFrame) -> DataFrame:
 
 def _describe(masks: DataFrame) -> DataFrame:
     m = F.col("reason_mask")
+    seq = [SEQ] if SEQ in masks.columns else []
     return masks.select(
         m,
+        *seq,
         mask_codes(m).alias("reason_codes"),
         concat_codes(mask_codes(m)).alias("concat_reason"),
         mask_keys(m).alias("reason_keys"),
     )
 
 
-def number_sets(masks: DataFrame, start: int, order: str) -> DataFrame:
+def number_sets(masks: DataFrame, start: int, order: str, text_seq: int | None = None) -> DataFrame:
     """Key distinct masks from ``start + 1``.
 
     ``text`` orders by the ``|``-joined code text and ``codes`` by the code
-    lists compared element by element, both in binary order.
+    lists compared element by element, both in binary order.  Masks of
+    several snapshots (column ``_seq``, the first snapshot a set appears in)
+    are numbered snapshot by snapshot; snapshot ``text_seq`` uses text order
+    and the others code-list order.
     """
     described = _describe(masks)
-    order_col = "concat_reason" if order == GROUP_ORDER_TEXT else "reason_codes"
-    keyed = number_members(described, [order_col], "reason_group_key", start=start)
+    if SEQ in described.columns:
+        seq = F.col(SEQ)
+        by_text = seq == F.lit(text_seq if text_seq is not None else -1)
+        order_cols = [seq, F.when(by_text, F.col("concat_reason")), F.when(~by_text, F.col("reason_codes"))]
+    else:
+        order_cols = [F.col("concat_reason" if order == GROUP_ORDER_TEXT else "reason_codes")]
+    keyed = number_members(described, order_cols, "reason_group_key", start=start)
     return keyed.select("reason_group_key", "reason_mask", "concat_reason", "reason_codes", "reason_keys")
 
 
 def observed_masks(notices: DataFrame) -> DataFrame:
-    """Distinct reason masks of ``notices`` (which carry ``reason_mask``)."""
+    """Distinct reason masks of ``notices`` (which carry ``reason_mask``).
+
+    Over several snapshots each mask carries the first snapshot it appears in.
+    """
+    if SEQ in notices.columns:
+        return notices.groupBy("reason_mask").agg(F.min(SEQ).alias(SEQ))
     return notices.select("reason_mask").distinct()
 
 
@@ -96,11 +112,18 @@ def group_lookup(bridge: DataFrame) -> DataFrame:
     return bridge_to_sets(bridge).select("reason_mask", "reason_group_key")
 
 
-def new_groups(bridge: DataFrame, notices: DataFrame, order: str = GROUP_ORDER_CODES) -> DataFrame:
-    """Sets of ``notices`` that match no group of ``bridge``, keyed after its maximum."""
+def new_groups(
+    bridge: DataFrame,
+    notices: DataFrame,
+    order: str = GROUP_ORDER_CODES,
+    start: int | None = None,
+    text_seq: int | None = None,
+) -> DataFrame:
+    """Sets of ``notices`` that match no group of ``bridge``, keyed after its maximum (or ``start``)."""
     unseen = observed_masks(notices).join(group_lookup(bridge), "reason_mask", "left_anti")
-    start = max_key(bridge, "reason_group_key")
-    return number_sets(unseen, start, order)
+    if start is None:
+        start = max_key(bridge, "reason_group_key")
+    return number_sets(unseen, start, order, text_seq)
 
 
 def assign_groups(notices: DataFrame, lookup: DataFrame) -> DataFrame:

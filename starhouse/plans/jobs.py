@@ -18,9 +18,19 @@ from starhouse import storage
 from starhouse.operators import dimensions as dims
 from starhouse.operators import reasons
 from starhouse.operators.checks import require_unique
-from starhouse.operators.current import keep_latest
-from starhouse.plans import analytics, history, integrity
-from starhouse.plans.loads import build_full_star, full_load
+from starhouse.operators.current import first_landing, keep_latest, later_landings
+from starhouse.operators.merge import insert_missing
+from starhouse.plans import analytics, history, integrity, replay
+from starhouse.plans.loads import (
+    BatchResult,
+    CensusSources,
+    apply_batch,
+    build_full_star,
+    census_sources,
+    current_batch,
+    full_load,
+    incremental_load,
+)
 from starhouse.plans.store import StarStore
 from starhouse.sources.tables import (
     DISTRICT_CENSUS,
@@ -44,12 +54,15 @@ def census(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def checked_census(spark: SparkSession, data_dir: str) -> CensusSources:
+    return census_sources(*census(spark, data_dir))
+
+
 def published_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The full-load star of these inputs, built and published on first use."""
     store = StarStore(spark, inputs_store_path(spark, data_dir, STAR_INPUTS, "full"))
     if store.latest() is None:
-        districts, hoods = census(spark, data_dir)
-        full_load(store, notices(spark, data_dir), districts, hoods)
+        full_load(store, notices(spark, data_dir), checked_census(spark, data_dir))
     return store.read()
 
 
@@ -112,25 +125,23 @@ def bridge_to_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_evictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact row per current notice, checked for repeated keys."""
-    districts, hoods = census(spark, data_dir)
-    fact = storage.cut_lineage(build_full_star(notices(spark, data_dir), districts, hoods).star["fact_evictions"])
+    star = build_full_star(notices(spark, data_dir), checked_census(spark, data_dir)).star
+    fact = storage.cut_lineage(star["fact_evictions"])
     require_unique(fact.select("eviction_key"), ["eviction_key"], "fact_evictions")
     return fact
 
 
 def full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the seven star tables into a new location; returns the fact table."""
-    districts, hoods = census(spark, data_dir)
     store = StarStore(spark, storage.fresh_path(spark, "full-load"))
-    version = full_load(store, notices(spark, data_dir), districts, hoods)
+    version = full_load(store, notices(spark, data_dir), checked_census(spark, data_dir))
     return store.read(version)["fact_evictions"]
 
 
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the full-load star to a new location; one row per published table."""
-    districts, hoods = census(spark, data_dir)
     store = StarStore(spark, storage.fresh_path(spark, "published"))
-    version = full_load(store, notices(spark, data_dir), districts, hoods)
+    version = full_load(store, notices(spark, data_dir), checked_census(spark, data_dir))
     return store.publish_report(version)
 
 
@@ -299,3 +310,75 @@ def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw values that resolve to no dimension member."""
     star = published_star(spark, data_dir)
     return integrity.lookup_misses(star["fact_evictions"], current(spark, data_dir))
+
+
+def base_star(spark: SparkSession, data_dir: str) -> StarStore:
+    """Store holding the star built from the complete (earliest) snapshot alone."""
+    store = StarStore(spark, inputs_store_path(spark, data_dir, STAR_INPUTS, "base"))
+    if store.latest() is None:
+        full_load(store, first_landing(notices(spark, data_dir)), checked_census(spark, data_dir))
+    return store
+
+
+def applied_changes(spark: SparkSession, data_dir: str) -> BatchResult:
+    """The later-landed change batch applied, lazily, to the complete snapshot's star."""
+    batch = current_batch(later_landings(notices(spark, data_dir)))
+    store = base_star(spark, data_dir)
+    prior = store.manifest(store.latest())
+    return apply_batch(store.read(), batch, checked_census(spark, data_dir), prior=prior)
+
+
+def incremental_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the complete snapshot, then apply all later landings as one change batch."""
+    feed = notices(spark, data_dir)
+    checked = checked_census(spark, data_dir)
+    store = StarStore(spark, storage.fresh_path(spark, "incremental"))
+    full_load(store, first_landing(feed), checked)
+    version = incremental_load(store, later_landings(feed), checked)
+    return store.read(version or store.latest())["fact_evictions"]
+
+
+def extend_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location dimension after adding every triple of the later landings."""
+    previous = base_star(spark, data_dir).read()["dim_location"]
+    return dims.extend_location(previous, later_landings(notices(spark, data_dir)))
+
+
+def extend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge rows of the reason sets first seen in the change batch."""
+    return applied_changes(spark, data_dir).new_bridge_rows
+
+
+def resolve_reason_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch notice's reason group after the bridge is extended."""
+    delta = applied_changes(spark, data_dir).fact_delta
+    return delta.select(F.col("eviction_key").alias("eviction_id"), "reason_group_key")
+
+
+def fact_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of the change batch against the extended dimensions."""
+    return applied_changes(spark, data_dir).fact_delta
+
+
+def merge_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete snapshot's facts with the change batch's facts upserted."""
+    return applied_changes(spark, data_dir).star["fact_evictions"]
+
+
+def merge_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete snapshot's bridge plus the pairs the change batch adds."""
+    target = base_star(spark, data_dir).read()["br_reason_group"]
+    source = target.unionByName(applied_changes(spark, data_dir).new_bridge_rows)
+    return insert_missing(target, source, ["reason_group_key", "reason_key"])
+
+
+def insert_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete snapshot's locations plus extended members with new keys."""
+    target = base_star(spark, data_dir).read()["dim_location"]
+    return insert_missing(target, extend_location(spark, data_dir), ["location_key"])
+
+
+def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every landed snapshot in order, one load per run; one row per run."""
+    store = StarStore(spark, storage.fresh_path(spark, "replay"))
+    return replay.replay_daily_loads(notices(spark, data_dir), checked_census(spark, data_dir), store)

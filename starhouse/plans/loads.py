@@ -8,9 +8,11 @@ change batch to the last published star.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.model import (
@@ -20,13 +22,15 @@ from starhouse.model import (
     DIM_NEIGHBORHOOD_SCHEMA,
     FACT_SCHEMA,
     RAW_NOTICE_COLUMNS,
+    REQUIRED_NOTICE_COLUMNS,
     UNKNOWN,
     UNKNOWN_KEY,
 )
 from starhouse.operators.calendar import build_dim_date
-from starhouse.operators.checks import require_fields
+from starhouse.operators.checks import CheckFailed
 from starhouse.operators.current import keep_latest
 from starhouse.operators.dimensions import (
+    SEQ,
     build_dim_reason,
     district_source,
     neighborhood_source,
@@ -34,7 +38,7 @@ from starhouse.operators.dimensions import (
     upsert_by_name,
 )
 from starhouse.operators.facts import check_alt_names, resolve_facts
-from starhouse.operators.keys import with_unknown
+from starhouse.operators.keys import WINDOW_LIMIT, max_key, with_unknown
 from starhouse.operators.merge import upsert
 from starhouse.operators.reasons import (
     GROUP_ORDER_CODES,
@@ -83,15 +87,72 @@ def seed_star(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
-def current_notices(raw: DataFrame) -> DataFrame:
+@dataclass
+class CurrentBatch:
+    """Current notices of a batch (with ``reason_mask``) and the batch's landed row count."""
+
+    notices: DataFrame
+    raw_rows: int
+
+
+def current_batch(raw: DataFrame, snapshots: Sequence[str] | None = None) -> CurrentBatch:
     """Validate landed rows and keep the latest version of each notice, with its reason mask.
 
-    The result is materialised once in the shared folder, since dimensions,
-    groups and facts all read it.
+    With ``snapshots`` (the landing times the rows span, in order) the latest
+    version is kept per notice *and snapshot*, numbered by column ``_seq``,
+    so several snapshots can be applied at once.  The result is materialised
+    once in the shared folder, since dimensions, groups and facts all read
+    it.  The same job counts the landed rows and the NULLs in required
+    fields, over every landed row; a NULL fails the load.
     """
-    require_fields(raw)
     cols = [c for c in RAW_NOTICE_COLUMNS + ["landed_at"] if c in raw.columns]
-    return cut_lineage(with_reason_mask(keep_latest(raw.select(*cols))))
+    obs = Observation("batch")
+    checked = raw.select(*cols).observe(
+        obs,
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in REQUIRED_NOTICE_COLUMNS],
+    )
+    if snapshots:
+        pairs = [x for i, t in enumerate(snapshots, 1) for x in (F.lit(t), F.lit(i))]
+        checked = checked.withColumn(SEQ, F.create_map(*pairs)[F.col("landed_at").cast("string")])
+        latest = keep_latest(checked, key=["eviction_id", SEQ])
+    else:
+        latest = keep_latest(checked)
+    current = cut_lineage(with_reason_mask(latest))
+    metrics = obs.get
+    missing = {c: metrics[c] for c in REQUIRED_NOTICE_COLUMNS if metrics[c]}
+    if missing:
+        raise CheckFailed(f"required fields missing: {missing}")
+    return CurrentBatch(current, int(metrics["_rows"]))
+
+
+def current_notices(raw: DataFrame) -> DataFrame:
+    """See :func:`current_batch`; only the notices."""
+    return current_batch(raw).notices
+
+
+@dataclass
+class CensusSources:
+    """Validated, typed census inputs, ready to upsert into the area dimensions.
+
+    ``ident`` names this pair of inputs; a star built from the same census
+    files carries it, so applying them again can skip the census refresh.
+    """
+
+    districts: DataFrame
+    neighborhoods: DataFrame
+    ident: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+
+def census_sources(district_raw: DataFrame, neighborhood_raw: DataFrame) -> CensusSources:
+    """Check both census files once (names and strict casts) and type them.
+
+    Census files hold one row per area, so the typed rows are cached for
+    the batches that reuse them.
+    """
+    return CensusSources(
+        district_source(district_raw).cache(), neighborhood_source(neighborhood_raw).cache()
+    )
 
 
 @dataclass
@@ -102,40 +163,101 @@ class BatchResult:
     fact_delta: DataFrame
     new_locations: DataFrame
     new_bridge_rows: DataFrame
+    census_changed: bool = True
+    info: dict = field(default_factory=dict)
+    added_locations: Observation | None = None
+    added_groups: Observation | None = None
+
+
+def _alt_name_dupes(dim_neighborhood: DataFrame) -> list[str]:
+    rows = (
+        dim_neighborhood.where(F.col("neighborhood_alt_name").isNotNull())
+        .groupBy("neighborhood_alt_name")
+        .count()
+        .where("count > 1")
+        .collect()
+    )
+    return sorted(r[0] for r in rows)
 
 
 def apply_batch(
     star: dict[str, DataFrame],
-    notices: DataFrame,
-    district_raw: DataFrame,
-    neighborhood_raw: DataFrame,
+    batch: CurrentBatch,
+    census: CensusSources,
     group_order: str = GROUP_ORDER_CODES,
+    prior: dict | None = None,
 ) -> BatchResult:
-    """Apply current notices (with ``reason_mask``) and census files to a star.
+    """Apply a batch of current notices and the census files to a star.
 
     Census dimensions are upserted by name; unseen locations and reason sets
     get keys after the current maxima; facts of the batch replace their
     earlier rows wholesale.  The reason and date dimensions never change.
+
+    ``prior`` is the previous version's manifest: its key maxima save
+    scanning the dimensions, and when it was built from the same census
+    inputs the census dimensions are reused as they are.
     """
-    dim_district = upsert_by_name(
-        star["dim_district"], district_source(district_raw), "district_key", "district"
+    prior = prior or {}
+    info = prior.get("info", {})
+    maxima = prior.get("max_keys")
+    census_changed = info.get("census") != census.ident
+    notices = batch.notices
+    if census_changed:
+        dim_district = upsert_by_name(
+            star["dim_district"], census.districts, "district_key", "district", validated=True
+        )
+        dim_neighborhood = upsert_by_name(
+            star["dim_neighborhood"],
+            census.neighborhoods,
+            "neighborhood_key",
+            "neighborhood",
+            validated=True,
+        )
+        alt_dupes = _alt_name_dupes(dim_neighborhood)
+    else:
+        dim_district, dim_neighborhood = star["dim_district"], star["dim_neighborhood"]
+        alt_dupes = info.get("alt_dupes", [])
+    if alt_dupes:
+        check_alt_names(dim_neighborhood, notices)
+    if maxima is None:
+        maxima = {
+            "dim_location": max_key(star["dim_location"], "location_key"),
+            "br_reason_group": max_key(star["br_reason_group"], "reason_group_key"),
+        }
+    # New members number at most the batch's rows; few enough go through one window.
+    bounded = True if batch.raw_rows <= WINDOW_LIMIT else None
+    locations = new_locations(
+        star["dim_location"], notices, start=int(maxima.get("dim_location") or 0), bounded=bounded
     )
-    dim_neighborhood = upsert_by_name(
-        star["dim_neighborhood"],
-        neighborhood_source(neighborhood_raw),
-        "neighborhood_key",
-        "neighborhood",
-    )
-    check_alt_names(dim_neighborhood, notices)
-    locations = cut_lineage(new_locations(star["dim_location"], notices))
     dim_location = star["dim_location"].unionByName(locations)
-    groups = cut_lineage(new_groups(star["br_reason_group"], notices, group_order))
+    text_seq = 1 if group_order == GROUP_ORDER_TEXT else None
+    groups = new_groups(
+        star["br_reason_group"],
+        notices,
+        group_order,
+        start=int(maxima.get("br_reason_group") or 0),
+        text_seq=text_seq,
+    )
     new_bridge = bridge_rows(groups)
     bridge = star["br_reason_group"].unionByName(new_bridge)
+    # The fact plan counts the new members as it runs, so unchanged
+    # dimensions need no write of their own.
+    added_locations, added_groups = Observation("new_locations"), Observation("new_groups")
+    counted_locations = locations.observe(added_locations, F.count(F.lit(1)).alias("n"))
+    counted_groups = groups.observe(added_groups, F.count(F.lit(1)).alias("n"))
     lookup = group_lookup(star["br_reason_group"]).unionByName(
-        groups.select("reason_mask", "reason_group_key")
+        counted_groups.select("reason_mask", "reason_group_key")
+    )
+    if SEQ in notices.columns:
+        # Each notice's row from the latest snapshot that holds it.
+        notices = keep_latest(notices, order=(SEQ,)).drop(SEQ)
+    delta = resolve_facts(
+        notices,
+        star["dim_location"].unionByName(counted_locations),
+        dim_district,
+        dim_neighborhood,
+        lookup,
     )
-    delta = resolve_facts(notices, dim_location, dim_district, dim_neighborhood, lookup)
     fact = upsert(star["fact_evictions"], delta, ["eviction_key"])
     out = dict(star)
     out.update(
@@ -145,42 +267,112 @@ def apply_batch(
         br_reason_group=bridge,
         fact_evictions=fact,
     )
-    return BatchResult(out, delta, locations, new_bridge)
+    new_info = {"census": census.ident, "alt_dupes": alt_dupes}
+    return BatchResult(
+        out, delta, locations, new_bridge, census_changed, new_info, added_locations, added_groups
+    )
 
 
-def build_full_star(
-    notices_raw: DataFrame, district_raw: DataFrame, neighborhood_raw: DataFrame
-) -> BatchResult:
+# Derives extra tables from (previous star or None, batch result).
+Extras = Callable[[dict[str, DataFrame] | None, BatchResult], dict[str, DataFrame]]
+
+
+def build_full_star(notices_raw: DataFrame, census: CensusSources) -> BatchResult:
     """The star of a full load, lazily: every current notice applied to the seed."""
-    current = current_notices(notices_raw)
+    batch = current_batch(notices_raw)
     return apply_batch(
-        seed_star(notices_raw.sparkSession),
-        current,
-        district_raw,
-        neighborhood_raw,
-        group_order=GROUP_ORDER_TEXT,
+        seed_star(notices_raw.sparkSession), batch, census, group_order=GROUP_ORDER_TEXT, prior={}
+    )
+
+
+def apply_and_publish(
+    store: StarStore,
+    batch: CurrentBatch,
+    census: CensusSources,
+    version: str | None = None,
+    info: dict | None = None,
+    extras: Extras | None = None,
+    base_version: str | None = None,
+) -> str | None:
+    """Apply a batch to the latest star of ``store`` (or to the seed if it has none) and commit.
+
+    On an empty store this is a full load: the first snapshot's reason sets
+    are numbered by their code text.  The fact table is written first; the
+    location dimension and the bridge are rewritten only when the batch
+    added members, and other unchanged tables are shared with the previous
+    version.  An empty batch of an incremental load commits nothing.
+    """
+    base_version = base_version or store.latest()
+    if base_version is None:
+        previous, manifest, order = None, {}, GROUP_ORDER_TEXT
+        star = seed_star(store.spark)
+    else:
+        if batch.raw_rows == 0:
+            return None
+        manifest = store.manifest(base_version)
+        previous = store.read(base_version)
+        star, order = previous, GROUP_ORDER_CODES
+    result = apply_batch(star, batch, census, group_order=order, prior=manifest)
+    paths = manifest.get("tables", {})
+    tables: dict[str, object] = {"fact_evictions": result.star["fact_evictions"]}
+    for name in STAR_TABLES:
+        if name == "fact_evictions":
+            continue
+        reusable = previous is not None and (
+            name in ("dim_reason", "dim_date")
+            or (name in ("dim_district", "dim_neighborhood") and not result.census_changed)
+        )
+        tables[name] = paths[name] if reusable else result.star[name]
+    if previous is not None:
+        tables["dim_location"] = _unless_added(result.added_locations, paths["dim_location"], result.star["dim_location"])
+        tables["br_reason_group"] = _unless_added(
+            result.added_groups, paths["br_reason_group"], result.star["br_reason_group"]
+        )
+    if extras is not None:
+        tables.update(extras(previous, result))
+    return store.publish(
+        tables, version=version, info={**result.info, **(info or {})}, previous=manifest
     )
 
 
+def _unless_added(added: Observation, old_path: str, table: DataFrame):
+    """The old table's path when no member was added, else the new table (decided after the fact write)."""
+
+    def pick():
+        return table if int(added.get["n"] or 0) > 0 else old_path
+
+    return pick
+
+
 def full_load(
     store: StarStore,
     notices_raw: DataFrame,
-    district_raw: DataFrame,
-    neighborhood_raw: DataFrame,
+    census: CensusSources,
     version: str | None = None,
+    info: dict | None = None,
+    extras: Extras | None = None,
 ) -> str:
-    """Rebuild all seven tables into a new version of ``store`` and commit it."""
-    result = build_full_star(notices_raw, district_raw, neighborhood_raw)
-    return store.publish(result.star, version=version)
+    """Rebuild all seven tables into a new version of ``store`` and commit it.
+
+    ``store`` must be new or its earlier versions are ignored: the star is
+    built from the seed.  ``extras`` may derive further tables from the
+    result, committed with it.
+    """
+    result = build_full_star(notices_raw, census)
+    tables = dict(result.star)
+    if extras is not None:
+        tables.update(extras(None, result))
+    return store.publish(tables, version=version, info={**result.info, **(info or {})})
 
 
 def incremental_load(
     store: StarStore,
     batch_raw: DataFrame,
-    district_raw: DataFrame,
-    neighborhood_raw: DataFrame,
+    census: CensusSources,
     version: str | None = None,
     base_version: str | None = None,
+    info: dict | None = None,
+    extras: Extras | None = None,
 ) -> str | None:
     """Apply one change batch to the latest (or ``base_version``) star.
 
@@ -188,20 +380,12 @@ def incremental_load(
     returns ``None``.  Otherwise the new star is committed as a new version;
     unchanged tables are shared with the previous version, not copied.
     """
-    if batch_raw.isEmpty():
-        return None
     base_version = base_version or store.latest()
-    previous = store.read(base_version)
-    paths = store.manifest(base_version)["tables"]
-    result = apply_batch(previous, current_notices(batch_raw), district_raw, neighborhood_raw)
-    tables: dict[str, DataFrame | str] = dict(result.star)
-    tables["dim_reason"] = paths["dim_reason"]
-    tables["dim_date"] = paths["dim_date"]
-    if result.new_locations.isEmpty():
-        tables["dim_location"] = paths["dim_location"]
-    if result.new_bridge_rows.isEmpty():
-        tables["br_reason_group"] = paths["br_reason_group"]
-    return store.publish(tables, version=version)
+    if base_version is None:
+        raise FileNotFoundError(f"no star to update under {store.root}")
+    return apply_and_publish(
+        store, current_batch(batch_raw), census, version, info, extras, base_version
+    )
 
 
 def empty_state_fact(spark: SparkSession) -> DataFrame:

@@ -9,28 +9,38 @@ point at an unchanged table of an earlier version instead of copying it.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starhouse import storage
 from starhouse.model import STAR_TABLE_KEYS
 
 MANIFEST = "_MANIFEST.json"
 
+# Surrogate keys whose maximum each version records, so the next load can
+# number new members without scanning the dimension.
+MAX_KEY_COLUMNS = {
+    "dim_district": "district_key",
+    "dim_neighborhood": "neighborhood_key",
+    "dim_location": "location_key",
+    "br_reason_group": "reason_group_key",
+}
+
 
 class PublishError(ValueError):
     """A star that may not be published."""
 
 
-def key_problems(df: DataFrame, key: str) -> list:
-    """Up to five key values that are NULL or repeated."""
+def key_problem_rows(df: DataFrame, key: str, table: str) -> DataFrame:
+    """(table, key value, rows) for NULL or repeated keys of one table."""
     return (
-        df.select(key)
-        .groupBy(key)
-        .count()
-        .where(F.col(key).isNull() | (F.col("count") > 1))
-        .limit(5)
-        .collect()
+        df.groupBy(F.col(key).cast("string").alias("key_value"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("key_value").isNull() | (F.col("rows") > 1))
+        .select(F.lit(table).alias("table_name"), "key_value", "rows")
     )
 
 
@@ -59,8 +69,16 @@ class StarStore:
         version = version or self.latest()
         if version is None:
             raise FileNotFoundError(f"no committed star under {self.root}")
-        tables = self.manifest(version)["tables"]
-        return {name: self.spark.read.parquet(path) for name, path in tables.items()}
+        m = self.manifest(version)
+        schemas = m.get("schemas", {})
+        out = {}
+        for name, path in m["tables"].items():
+            reader = self.spark.read
+            if name in schemas:
+                # The recorded schema saves reading Parquet footers.
+                reader = reader.schema(T.StructType.fromJson(json.loads(schemas[name])))
+            out[name] = reader.parquet(path)
+        return out
 
     def next_version(self) -> str:
         taken = storage.list_children(self.spark, self.root)
@@ -69,55 +87,84 @@ class StarStore:
 
     def publish(
         self,
-        tables: dict[str, DataFrame | str],
+        tables: dict,
         version: str | None = None,
         check_keys: bool = True,
+        info: dict | None = None,
+        previous: dict | None = None,
         small: tuple[str, ...] = ("dim_district", "dim_neighborhood", "dim_reason", "dim_date"),
     ) -> str:
         """Write the tables, check their keys, then commit the version.
 
-        A ``str`` value names an unchanged table of an earlier version.  Row
-        counts are observed during the writes rather than counted again.
+        Tables are written in the given order; a callable value is called
+        when its turn comes and returns a DataFrame or a path.  A ``str``
+        value names an unchanged table of an earlier version, whose
+        row count and key maximum come from the ``previous`` manifest.  Row
+        counts and key maxima of written tables are observed during the
+        writes rather than computed again, and all key checks run as one job.
         """
         version = version or self.next_version()
         base = f"{self.root}/{version}"
-        paths, counts = {}, {}
+        paths, counts, maxima, schemas = {}, {}, {}, {}
+        prev_counts = (previous or {}).get("counts", {})
+        prev_max = (previous or {}).get("max_keys", {})
+        prev_schemas = (previous or {}).get("schemas", {})
         for name, table in tables.items():
+            if callable(table):
+                table = table()
+                tables[name] = table
             if isinstance(table, str):
                 paths[name] = table
-                prior = self._count_of(table)
-                if prior is not None:
-                    counts[name] = prior
+                if name in prev_counts:
+                    counts[name] = prev_counts[name]
+                if name in prev_max:
+                    maxima[name] = prev_max[name]
+                if name in prev_schemas:
+                    schemas[name] = prev_schemas[name]
                 continue
+            schemas[name] = table.schema.json()
             path = f"{base}/{name}"
             obs = Observation(name)
-            out = table.observe(obs, F.count(F.lit(1)).alias("rows"))
+            metrics = [F.count(F.lit(1)).alias("rows")]
+            key = MAX_KEY_COLUMNS.get(name)
+            if key is not None:
+                metrics.append(F.max(key).alias("max_key"))
+            out = table.observe(obs, *metrics)
             if name in small:
                 out = out.coalesce(1)
             out.write.mode("overwrite").parquet(path)
             paths[name] = path
-            counts[name] = int(obs.get["rows"])
+            got = obs.get
+            counts[name] = int(got["rows"])
+            if key is not None:
+                maxima[name] = max(int(got["max_key"] or 0), 0)
         if check_keys:
-            for name, path in paths.items():
-                key = STAR_TABLE_KEYS.get(name)
-                if key is None:
-                    continue
-                bad = key_problems(self.spark.read.parquet(path), key)
+            checks = [
+                key_problem_rows(self.spark.read.parquet(paths[name]), key, name)
+                for name, key in STAR_TABLE_KEYS.items()
+                if key is not None and name in paths and not isinstance(tables[name], str)
+            ]
+            if checks:
+                union = checks[0]
+                for c in checks[1:]:
+                    union = union.unionByName(c)
+                bad = union.limit(5).collect()
                 if bad:
-                    raise PublishError(f"{name}: NULL or repeated {key}: {bad}")
+                    raise PublishError(f"NULL or repeated keys: {bad}")
         storage.write_json(
-            self.spark, f"{base}/{MANIFEST}", {"version": version, "tables": paths, "counts": counts}
+            self.spark,
+            f"{base}/{MANIFEST}",
+            {
+                "version": version,
+                "tables": paths,
+                "counts": counts,
+                "max_keys": maxima,
+                "schemas": schemas,
+                "info": info or {},
+            },
         )
         return version
 
-    def _count_of(self, path: str) -> int | None:
-        for version in reversed(self.versions()):
-            m = self.manifest(version)
-            for name, p in m["tables"].items():
-                if p == path:
-                    return m.get("counts", {}).get(name)
-        return None
-
     def publish_report(self, version: str | None = None) -> DataFrame:
         """One row per table of a committed version: name, row count and key column."""
         version = version or self.latest()

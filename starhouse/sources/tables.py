@@ -41,6 +41,11 @@ def fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+# Layout of the derived stores; a new layout never reuses an older store.
+STORE_LAYOUT = "3"
+
+
 def inputs_store_path(spark: SparkSession, data_dir: str, names: list[str], purpose: str) -> str:
-    """Folder under the shared folder for a star built from these inputs."""
-    return storage.work_path(spark, "stars", f"{purpose}-{fingerprint(spark, data_dir, names)}")
+    """Folder under the shared folder for a store derived from these inputs."""
+    ident = fingerprint(spark, data_dir, names)
+    return storage.work_path(spark, "stars", f"{purpose}-l{STORE_LAYOUT}-{ident}")
