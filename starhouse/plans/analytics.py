@@ -297,18 +297,14 @@ def rolling_30day_counts(star: Star) -> DataFrame:
     )
 
 
-def district_trend_fit(star: Star, months: int = 24) -> DataFrame:
-    """Least-squares line through each district's monthly counts of the last ``months`` months.
+def _fit_lines(per_month: DataFrame, keys: list[str], months: int) -> tuple[DataFrame, int]:
+    """Least-squares lines through monthly counts ``y`` of each key over the last ``months`` months.
 
-    Months without facts count as 0.  The fit uses closed-form sums, so each
-    district is one small aggregate row.
+    ``per_month`` holds (keys..., ``_m`` month number, ``y``).  Months without
+    rows count as 0.  The fit uses closed-form sums over t = 0..months-1, so
+    each key is one small aggregate row.  Returns the fits and the number of
+    the window's last month.
     """
-    per_month = (
-        _district_day_counts(star)
-        .withColumn("_m", F.year("date") * 12 + F.month("date") - 1)
-        .groupBy("district", "_m")
-        .agg(F.sum("n").alias("y"))
-    )
     last = per_month.agg(F.max("_m")).first()[0]
     if last is None:
         last = 0
@@ -318,7 +314,7 @@ def district_trend_fit(star: Star, months: int = 24) -> DataFrame:
     n = float(months)
     st = n * (n - 1) / 2.0
     stt = (n - 1) * n * (2 * n - 1) / 6.0
-    sums = windowed.groupBy("district").agg(
+    sums = windowed.groupBy(*keys).agg(
         F.sum("y").cast("double").alias("sy"),
         F.sum(F.col("t") * F.col("y")).cast("double").alias("sty"),
         F.sum(F.col("y") * F.col("y")).cast("double").alias("syy"),
@@ -329,10 +325,66 @@ def district_trend_fit(star: Star, months: int = 24) -> DataFrame:
     sst = F.col("syy") - F.col("sy") * F.col("sy") / F.lit(n)
     # SSE of the least-squares line: SST minus the explained sum of squares.
     sse = sst - slope * (F.col("sty") - F.col("sy") * F.lit(st) / F.lit(n))
-    return sums.select(
-        "district",
+    fits = sums.select(
+        *keys,
         F.col("sy").cast("bigint").alias("total"),
         slope.alias("slope"),
         intercept.alias("intercept"),
-        F.when(F.abs(sst) > F.lit(1e-12), F.lit(1.0) - sse / sst).alias("r2"),
+        F.when(F.abs(sst) > F.lit(1e-9), F.lit(1.0) - sse / sst).alias("r2"),
+    )
+    return fits, last
+
+
+def _month_number(day: F.Column) -> F.Column:
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def district_trend_fit(star: Star, months: int = 24) -> DataFrame:
+    """Least-squares line through each district's monthly counts of the last ``months`` months."""
+    per_month = (
+        _district_day_counts(star)
+        .withColumn("_m", _month_number(F.col("date")))
+        .groupBy("district", "_m")
+        .agg(F.sum("n").alias("y"))
+    )
+    fits, _ = _fit_lines(per_month, ["district"], months)
+    return fits
+
+
+def notice_volume_forecast(star: Star, horizon: int = 3, months: int = 24) -> DataFrame:
+    """Forecast notices per district and reason for the ``horizon`` months after the last filing month.
+
+    Each (district, reason) series of the last ``months`` months gets a
+    least-squares line; the forecast extends it and never goes below 0.
+    A notice counts once under each of its reasons.
+    """
+    counts = _facts(star).groupBy("district_key", "reason_group_key", "file_date_key").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_month = (
+        counts.join(_reason_members(star), "reason_group_key")
+        .join(_district_names(star), "district_key", "left")
+        .select(
+            F.coalesce("district", F.lit(UNKNOWN)).alias("district"),
+            "reason_desc",
+            _month_number(key_to_date(F.col("file_date_key"))).alias("_m"),
+            "n",
+        )
+        .groupBy("district", "reason_desc", "_m")
+        .agg(F.sum("n").alias("y"))
+    )
+    fits, last = _fit_lines(per_month, ["district", "reason_desc"], months)
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
+    out = fits.select("*", ahead)
+    month = F.lit(last) + F.col("h")
+    label = F.format_string("%04d/%02d", F.floor(month / 12).cast("int"), (month % 12 + 1).cast("int"))
+    value = F.col("intercept") + F.col("slope") * (F.lit(months - 1) + F.col("h"))
+    return out.select(
+        "district",
+        "reason_desc",
+        label.alias("year_month"),
+        F.col("h").cast("int").alias("months_ahead"),
+        F.greatest(value, F.lit(0.0)).alias("forecast_notices"),
+        F.col("total").alias("history_notices"),
+        "r2",
     )

@@ -215,6 +215,11 @@ def rolling_30day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rolling_30day_counts(published_star(spark, data_dir))
 
 
+def notice_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next three months' notices per district and reason from a 24-month linear trend."""
+    return analytics.notice_volume_forecast(published_star(spark, data_dir))
+
+
 def district_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear trend of monthly notice counts per district over the last 24 months."""
     return analytics.district_trend_fit(published_star(spark, data_dir))
