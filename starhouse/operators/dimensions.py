@@ -111,14 +111,20 @@ def build_dim_neighborhood(raw: DataFrame) -> DataFrame:
 
 
 def upsert_by_name(
-    target: DataFrame, source: DataFrame, key_col: str, name_col: str, validated: bool = False
+    target: DataFrame,
+    source: DataFrame,
+    key_col: str,
+    name_col: str,
+    validated: bool = False,
+    start: int | None = None,
 ) -> DataFrame:
     """Type-1 upsert by natural name.
 
     A matched name keeps its key and takes every source attribute, NULLs
     included; a new name gets the next key in binary name order; a name
     missing from the source stays as it is; the unknown member never changes.
-    ``validated`` sources have passed :func:`validate_census` already.
+    ``validated`` sources have passed :func:`validate_census` already;
+    ``start`` is the target's greatest key when the caller knows it.
     """
     if not validated:
         problems = census_name_problems(source, name_col).limit(5).collect()
@@ -126,9 +132,9 @@ def upsert_by_name(
             raise CensusError(f"source {name_col} NULL, repeated or {UNKNOWN!r}: {problems}")
     keys = target.where(F.col(key_col) != UNKNOWN_KEY).select(key_col, name_col)
     matched = source.join(keys, name_col, "inner")
-    fresh = number_members(
-        source.join(keys, name_col, "left_anti"), [name_col], key_col, start=max_key(target, key_col)
-    )
+    if start is None:
+        start = max_key(target, key_col)
+    fresh = number_members(source.join(keys, name_col, "left_anti"), [name_col], key_col, start=start)
     kept = target.join(source.select(name_col), name_col, "left_anti")
     cols = target.columns
     return kept.select(cols).unionByName(matched.select(cols)).unionByName(fresh.select(cols))

@@ -126,6 +126,12 @@ def current_batch(raw: DataFrame, snapshots: Sequence[str] | None = None) -> Cur
     return CurrentBatch(current, int(metrics["_rows"]))
 
 
+# The seed star's key maxima: every dimension starts empty.
+SEED_PRIOR = {
+    "max_keys": {"dim_district": 0, "dim_neighborhood": 0, "dim_location": 0, "br_reason_group": 0}
+}
+
+
 def current_notices(raw: DataFrame) -> DataFrame:
     """See :func:`current_batch`; only the notices."""
     return current_batch(raw).notices
@@ -202,9 +208,15 @@ def apply_batch(
     maxima = prior.get("max_keys")
     census_changed = info.get("census") != census.ident
     notices = batch.notices
+    known = maxima or {}
     if census_changed:
         dim_district = upsert_by_name(
-            star["dim_district"], census.districts, "district_key", "district", validated=True
+            star["dim_district"],
+            census.districts,
+            "district_key",
+            "district",
+            validated=True,
+            start=known.get("dim_district"),
         )
         dim_neighborhood = upsert_by_name(
             star["dim_neighborhood"],
@@ -212,6 +224,7 @@ def apply_batch(
             "neighborhood_key",
             "neighborhood",
             validated=True,
+            start=known.get("dim_neighborhood"),
         )
         alt_dupes = _alt_name_dupes(dim_neighborhood)
     else:
@@ -281,7 +294,7 @@ def build_full_star(notices_raw: DataFrame, census: CensusSources) -> BatchResul
     """The star of a full load, lazily: every current notice applied to the seed."""
     batch = current_batch(notices_raw)
     return apply_batch(
-        seed_star(notices_raw.sparkSession), batch, census, group_order=GROUP_ORDER_TEXT, prior={}
+        seed_star(notices_raw.sparkSession), batch, census, group_order=GROUP_ORDER_TEXT, prior=SEED_PRIOR
     )
 
 
@@ -304,7 +317,7 @@ def apply_and_publish(
     """
     base_version = base_version or store.latest()
     if base_version is None:
-        previous, manifest, order = None, {}, GROUP_ORDER_TEXT
+        previous, manifest, order = None, SEED_PRIOR, GROUP_ORDER_TEXT
         star = seed_star(store.spark)
     else:
         if batch.raw_rows == 0:
