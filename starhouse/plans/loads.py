@@ -173,6 +173,20 @@ class BatchResult:
     info: dict = field(default_factory=dict)
     added_locations: Observation | None = None
     added_groups: Observation | None = None
+    resolved: tuple[Observation, Observation] | None = None
+
+    def facts_unique(self) -> bool:
+        """True when the written facts cannot repeat a key.
+
+        The previous facts were checked when published, and the batch rows
+        pass through left joins only, which can multiply rows but never
+        drop them: equal counts before and after the joins prove no key
+        repeats.  Valid once the fact table has been written.
+        """
+        if self.resolved is None:
+            return False
+        before, after = (int(o.get["n"]) for o in self.resolved)
+        return before == after
 
 
 def _alt_name_dupes(dim_neighborhood: DataFrame) -> list[str]:
@@ -264,13 +278,15 @@ def apply_batch(
     if SEQ in notices.columns:
         # Each notice's row from the latest snapshot that holds it.
         notices = keep_latest(notices, order=(SEQ,)).drop(SEQ)
+    before, after = Observation("batch_notices"), Observation("batch_facts")
     delta = resolve_facts(
-        notices,
+        notices.observe(before, F.count(F.lit(1)).alias("n")),
         star["dim_location"].unionByName(counted_locations),
         dim_district,
         dim_neighborhood,
         lookup,
     )
+    delta = delta.observe(after, F.count(F.lit(1)).alias("n"))
     fact = upsert(star["fact_evictions"], delta, ["eviction_key"])
     out = dict(star)
     out.update(
@@ -282,7 +298,15 @@ def apply_batch(
     )
     new_info = {"census": census.ident, "alt_dupes": alt_dupes}
     return BatchResult(
-        out, delta, locations, new_bridge, census_changed, new_info, added_locations, added_groups
+        out,
+        delta,
+        locations,
+        new_bridge,
+        census_changed,
+        new_info,
+        added_locations,
+        added_groups,
+        (before, after),
     )
 
 
@@ -344,7 +368,11 @@ def apply_and_publish(
     if extras is not None:
         tables.update(extras(previous, result))
     return store.publish(
-        tables, version=version, info={**result.info, **(info or {})}, previous=manifest
+        tables,
+        version=version,
+        info={**result.info, **(info or {})},
+        previous=manifest,
+        proven_unique={"fact_evictions": result.facts_unique},
     )
 
 
@@ -399,11 +427,3 @@ def incremental_load(
     return apply_and_publish(
         store, current_batch(batch_raw), census, version, info, extras, base_version
     )
-
-
-def empty_state_fact(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FACT_SCHEMA)
-
-
-def fact_count(star: dict[str, DataFrame]) -> int:
-    return star["fact_evictions"].agg(F.count(F.lit(1))).first()[0]

@@ -44,21 +44,16 @@ def replay_daily_loads(feed: DataFrame, census: CensusSources, store: StarStore)
     # One value per landing run: the run list is metadata, not data.
     stamps = [r[0] for r in feed.select("landed_at").distinct().orderBy("landed_at").collect()]
     after: list[tuple] = []
-    group_counts: dict[str, int] = {}
     for ts in stamps:
         landed = ts.isoformat(sep=" ")
         done = handler.applied_until()
         if done is None or landed > done:
             handler.apply(feed.where(F.col("landed_at") == ntz_lit(ts)), landed)
         manifest = store.manifest(store.latest())
-        bridge = manifest["tables"]["br_reason_group"]
-        if bridge not in group_counts:
-            groups = spark.read.parquet(bridge).agg(F.count_distinct("reason_group_key")).first()[0]
-            group_counts[bridge] = int(groups)
         counts = manifest["counts"]
-        after.append(
-            (ts, int(counts["fact_evictions"]), group_counts[bridge], int(counts["dim_location"]) - 1)
-        )
+        # Group keys are dense from 1, so the greatest key is the group count.
+        groups = int(manifest["max_keys"].get("br_reason_group", 0))
+        after.append((ts, int(counts["fact_evictions"]), groups, int(counts["dim_location"]) - 1))
     star_stats = spark.createDataFrame(
         after, "landed_at timestamp_ntz, facts_after bigint, groups_after bigint, locations_after bigint"
     )

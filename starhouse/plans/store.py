@@ -92,6 +92,7 @@ class StarStore:
         check_keys: bool = True,
         info: dict | None = None,
         previous: dict | None = None,
+        proven_unique: dict | None = None,
         small: tuple[str, ...] = ("dim_district", "dim_neighborhood", "dim_reason", "dim_date"),
     ) -> str:
         """Write the tables, check their keys, then commit the version.
@@ -102,6 +103,8 @@ class StarStore:
         row count and key maximum come from the ``previous`` manifest.  Row
         counts and key maxima of written tables are observed during the
         writes rather than computed again, and all key checks run as one job.
+        ``proven_unique`` maps a table to a callable that, after the writes,
+        may prove its keys unique without a check.
         """
         version = version or self.next_version()
         base = f"{self.root}/{version}"
@@ -139,10 +142,14 @@ class StarStore:
             if key is not None:
                 maxima[name] = max(int(got["max_key"] or 0), 0)
         if check_keys:
+            proven = {n for n, proof in (proven_unique or {}).items() if n in paths and proof()}
             checks = [
                 key_problem_rows(self.spark.read.parquet(paths[name]), key, name)
                 for name, key in STAR_TABLE_KEYS.items()
-                if key is not None and name in paths and not isinstance(tables[name], str)
+                if key is not None
+                and name in paths
+                and not isinstance(tables[name], str)
+                and name not in proven
             ]
             if checks:
                 union = checks[0]

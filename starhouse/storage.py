@@ -102,13 +102,6 @@ def read_json(spark: SparkSession, path: str):
     return json.loads(read_text(spark, path))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created in the same run."""
-    fs, p = _jpath(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
