@@ -403,7 +403,12 @@ def full_load(
     tables = dict(result.star)
     if extras is not None:
         tables.update(extras(None, result))
-    return store.publish(tables, version=version, info={**result.info, **(info or {})})
+    return store.publish(
+        tables,
+        version=version,
+        info={**result.info, **(info or {})},
+        proven_unique={"fact_evictions": result.facts_unique},
+    )
 
 
 def incremental_load(

@@ -10,6 +10,7 @@ point at an unchanged table of an earlier version instead of copying it.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from starhouse import storage
 from starhouse.model import STAR_TABLE_KEYS
 
 MANIFEST = "_MANIFEST.json"
+# Concurrent table writes of one version.
+WRITERS = 4
 
 # Surrogate keys whose maximum each version records, so the next load can
 # number new members without scanning the dimension.
@@ -97,8 +100,8 @@ class StarStore:
     ) -> str:
         """Write the tables, check their keys, then commit the version.
 
-        Tables are written in the given order; a callable value is called
-        when its turn comes and returns a DataFrame or a path.  A ``str``
+        Tables are written by concurrent jobs; a callable value is called
+        after the others are written and returns a DataFrame or a path.  A ``str``
         value names an unchanged table of an earlier version, whose
         row count and key maximum come from the ``previous`` manifest.  Row
         counts and key maxima of written tables are observed during the
@@ -112,22 +115,16 @@ class StarStore:
         prev_counts = (previous or {}).get("counts", {})
         prev_max = (previous or {}).get("max_keys", {})
         prev_schemas = (previous or {}).get("schemas", {})
-        for name, table in tables.items():
-            if callable(table):
-                table = table()
-                tables[name] = table
-            if isinstance(table, str):
-                paths[name] = table
-                if name in prev_counts:
-                    counts[name] = prev_counts[name]
-                if name in prev_max:
-                    maxima[name] = prev_max[name]
-                if name in prev_schemas:
-                    schemas[name] = prev_schemas[name]
-                continue
+        def reuse(name: str, path: str) -> None:
+            paths[name] = path
+            for src, dst in ((prev_counts, counts), (prev_max, maxima), (prev_schemas, schemas)):
+                if name in src:
+                    dst[name] = src[name]
+
+        def write(name: str, table: DataFrame) -> None:
             schemas[name] = table.schema.json()
             path = f"{base}/{name}"
-            obs = Observation(name)
+            obs = Observation(f"{name}-{version}")
             metrics = [F.count(F.lit(1)).alias("rows")]
             key = MAX_KEY_COLUMNS.get(name)
             if key is not None:
@@ -141,6 +138,26 @@ class StarStore:
             counts[name] = int(got["rows"])
             if key is not None:
                 maxima[name] = max(int(got["max_key"] or 0), 0)
+
+        def write_all(items: list[tuple[str, object]]) -> None:
+            frames = []
+            for name, table in items:
+                if isinstance(table, str):
+                    reuse(name, table)
+                else:
+                    frames.append((name, table))
+            # Independent tables are written by concurrent jobs.
+            with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+                for f in [pool.submit(write, name, table) for name, table in frames]:
+                    f.result()
+
+        # Callables decide after the other tables are written (e.g. on their
+        # observed counts), so they go second.
+        write_all([(n, t) for n, t in tables.items() if not callable(t)])
+        later = [(n, t()) for n, t in tables.items() if callable(t)]
+        for name, table in later:
+            tables[name] = table
+        write_all(later)
         if check_keys:
             proven = {n for n, proof in (proven_unique or {}).items() if n in paths and proof()}
             checks = [
