@@ -49,7 +49,7 @@ from starhouse.operators.reasons import (
     with_reason_mask,
 )
 from starhouse.plans.store import StarStore
-from starhouse.storage import cut_lineage
+from starhouse.storage import cut_lineage, observed
 
 STAR_TABLES = [
     "dim_district",
@@ -119,7 +119,13 @@ def current_batch(raw: DataFrame, snapshots: Sequence[str] | None = None) -> Cur
     else:
         latest = keep_latest(checked)
     current = cut_lineage(with_reason_mask(latest))
-    metrics = obs.get
+    metrics = observed(obs)
+    if metrics is None:
+        # The observed input was optimised away: count it directly.
+        metrics = raw.select(*cols).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in REQUIRED_NOTICE_COLUMNS],
+        ).first().asDict()
     missing = {c: metrics[c] for c in REQUIRED_NOTICE_COLUMNS if metrics[c]}
     if missing:
         raise CheckFailed(f"required fields missing: {missing}")
@@ -185,8 +191,10 @@ class BatchResult:
         """
         if self.resolved is None:
             return False
-        before, after = (int(o.get["n"]) for o in self.resolved)
-        return before == after
+        got = [observed(o) for o in self.resolved]
+        if any(g is None for g in got):
+            return False
+        return int(got[0]["n"]) == int(got[1]["n"])
 
 
 def _alt_name_dupes(dim_neighborhood: DataFrame) -> list[str]:
@@ -380,7 +388,8 @@ def _unless_added(added: Observation, old_path: str, table: DataFrame):
     """The old table's path when no member was added, else the new table (decided after the fact write)."""
 
     def pick():
-        return table if int(added.get["n"] or 0) > 0 else old_path
+        got = observed(added)
+        return table if got is None or int(got["n"] or 0) > 0 else old_path
 
     return pick
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starhouse import storage
+from starhouse.storage import observed
 from starhouse.model import STAR_TABLE_KEYS
 
 MANIFEST = "_MANIFEST.json"
@@ -134,7 +135,12 @@ class StarStore:
                 out = out.coalesce(1)
             out.write.mode("overwrite").parquet(path)
             paths[name] = path
-            got = obs.get
+            got = observed(obs)
+            if got is None:
+                written = self.spark.read.parquet(path)
+                got = written.agg(
+                    F.count(F.lit(1)).alias("rows"), *([F.max(key).alias("max_key")] if key else [])
+                ).first().asDict()
             counts[name] = int(got["rows"])
             if key is not None:
                 maxima[name] = max(int(got["max_key"] or 0), 0)

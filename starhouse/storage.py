@@ -110,3 +110,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def observed(obs) -> dict | None:
+    """The metrics of an executed ``Observation``, or None when the plan never ran it.
+
+    Spark may optimise an observed plan away entirely (for example when its
+    input is empty), and then no metrics arrive.
+    """
+    try:
+        return dict(obs.get)
+    except Exception:
+        return None
