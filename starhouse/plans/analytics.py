@@ -2,8 +2,8 @@
 
 Every query counts facts.  Facts are first reduced to counts per key
 (partial aggregation on the executors), and only those counts meet the
-small dimensions, which are broadcast: the calendar (10,958 rows), the
-reasons (20), the census areas and the bridge (bounded by 2^19 sets).
+small dimensions.  The calendar (10,958 rows), the reasons (20) and the
+census areas are broadcast; the bridge is left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -39,12 +39,14 @@ def monthly_trend(star: Star) -> DataFrame:
 
 
 def _reason_members(star: Star) -> DataFrame:
-    """(reason_group_key, reason_desc) for every bridge row."""
-    return F.broadcast(
-        star["br_reason_group"].join(
-            F.broadcast(star["dim_reason"].select("reason_key", "reason_desc")), "reason_key"
-        ).select("reason_group_key", "reason_desc")
-    )
+    """(reason_group_key, reason_desc) for every bridge row.
+
+    The bridge is usually small, but its bound (19 rows for each of up to
+    2^19 groups) is not, so the planner decides whether to broadcast it.
+    """
+    return star["br_reason_group"].join(
+        F.broadcast(star["dim_reason"].select("reason_key", "reason_desc")), "reason_key"
+    ).select("reason_group_key", "reason_desc")
 
 
 def reason_trend(star: Star) -> DataFrame:

@@ -49,7 +49,7 @@ def star_integrity(star: dict[str, DataFrame], current: DataFrame) -> DataFrame:
     roundtrip = (
         facts.select("eviction_key", "reason_group_key")
         .join(flags, "eviction_key")
-        .join(F.broadcast(sets.select("reason_group_key", "rk_array")), "reason_group_key", "left")
+        .join(sets.select("reason_group_key", "rk_array"), "reason_group_key", "left")
         .where(F.col("rk_array").isNull() | (F.col("rk_array") != F.col("flag_keys")))
         .agg(F.count(F.lit(1)).alias("violations"))
     )
