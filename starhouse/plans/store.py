@@ -63,8 +63,11 @@ class StarStore:
         ]
 
     def latest(self) -> str | None:
-        done = self.versions()
-        return done[-1] if done else None
+        """The newest committed version: one listing, then newest first."""
+        for name in reversed(storage.list_children(self.spark, self.root)):
+            if storage.exists(self.spark, f"{self.root}/{name}/{MANIFEST}"):
+                return name
+        return None
 
     def manifest(self, version: str) -> dict:
         return storage.read_json(self.spark, f"{self.root}/{version}/{MANIFEST}")
