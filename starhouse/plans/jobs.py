@@ -139,10 +139,13 @@ def full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the full-load star to a new location; one row per published table."""
+    """Copy the built (staging) star to a new published location after key checks.
+
+    Surrogate keys are copied as they are; one row per published table.
+    """
+    staging = published_star(spark, data_dir)
     store = StarStore(spark, storage.fresh_path(spark, "published"))
-    version = full_load(store, notices(spark, data_dir), checked_census(spark, data_dir))
-    return store.publish_report(version)
+    return store.publish_report(store.publish(dict(staging)))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
