@@ -72,13 +72,22 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """District dimension from the district census file."""
-    return dims.build_dim_district(census(spark, data_dir)[0])
+    """District dimension from the district census file (key measures shown; all 18 kept)."""
+    return dims.build_dim_district(census(spark, data_dir)[0]).select(
+        "district_key", "district", "population", "households", "median_age", "percent_in_poverty"
+    )
 
 
 def build_dim_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighborhood dimension from the neighborhood census file."""
-    return dims.build_dim_neighborhood(census(spark, data_dir)[1])
+    """Neighborhood dimension from the neighborhood census file (key measures shown; all 18 kept)."""
+    return dims.build_dim_neighborhood(census(spark, data_dir)[1]).select(
+        "neighborhood_key",
+        "neighborhood",
+        "neighborhood_alt_name",
+        "population",
+        "households",
+        "median_household_income",
+    )
 
 
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
