@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.near_dedup import near_duplicates
 from starhouse.llm.substring_dedup import remove_repeated_passages
 from starhouse.sources.tables import read_table
 
@@ -16,3 +17,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words repeated 35-word windows cover in each document, and a digest of what is left."""
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their 4-word shingles, and which one of each to keep."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, percent=80)
