@@ -5,9 +5,10 @@ Each takes (spark, data_dir) and works on the whole of its tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm import language_id, toxicity
 from starhouse.llm.near_dedup import near_duplicates
 from starhouse.llm.substring_dedup import remove_repeated_passages
 from starhouse.sources.tables import read_table
@@ -22,3 +23,24 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their 4-word shingles, and which one of each to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, percent=80)
+
+
+def fold(folds: int) -> Column:
+    """The documents' fold for training and evaluation: CRC-32 of the id as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by a classifier that has seen the labels of two folds in three."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.fit(docs, labels.filter(fold(3) != 1))
+    scored = toxicity.score(docs.select("doc_id", "text"), model, score_col="score")
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document by a network trained on four folds in five."""
+    docs = read_table(spark, data_dir, "documents")
+    net = language_id.fit(docs.filter(fold(5) != 0))
+    found = language_id.identify(docs, net)
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score")
