@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm import language_id, toxicity
+from starhouse.llm.decontamination import contamination
 from starhouse.llm.near_dedup import near_duplicates
 from starhouse.llm.substring_dedup import remove_repeated_passages
 from starhouse.sources.tables import read_table
@@ -44,3 +45,16 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     net = language_id.fit(docs.filter(fold(5) != 0))
     found = language_id.identify(docs, net)
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and a digest of the items they come from."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        "contaminated",
+    )
