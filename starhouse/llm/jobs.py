@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm import language_id, toxicity
 from starhouse.llm.decontamination import contamination
+from starhouse.llm.embedding_dedup import near_duplicate_vectors
 from starhouse.llm.near_dedup import near_duplicates
 from starhouse.llm.substring_dedup import remove_repeated_passages
 from starhouse.sources.tables import read_table
@@ -58,3 +59,8 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings at a cosine of 0.95 or more, and which one of each to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
