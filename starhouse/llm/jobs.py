@@ -12,6 +12,7 @@ from starhouse.llm import language_id, toxicity
 from starhouse.llm.decontamination import contamination
 from starhouse.llm.embedding_dedup import near_duplicate_vectors
 from starhouse.llm.near_dedup import near_duplicates
+from starhouse.llm.pieces import encode_texts, load_vocabulary
 from starhouse.llm.substring_dedup import remove_repeated_passages
 from starhouse.sources.tables import read_table
 
@@ -64,3 +65,8 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings at a cosine of 0.95 or more, and which one of each to keep."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, with a check that decoding them gives the text back."""
+    return encode_texts(read_table(spark, data_dir, "documents"), load_vocabulary())
