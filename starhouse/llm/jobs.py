@@ -14,6 +14,7 @@ from starhouse.llm.embedding_dedup import near_duplicate_vectors
 from starhouse.llm.near_dedup import near_duplicates
 from starhouse.llm.pieces import encode_texts, load_vocabulary
 from starhouse.llm.substring_dedup import remove_repeated_passages
+from starhouse.llm.surrogates import replace_personal_data
 from starhouse.sources.tables import read_table
 
 
@@ -70,3 +71,13 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, with a check that decoding them gives the text back."""
     return encode_texts(read_table(spark, data_dir, "documents"), load_vocabulary())
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with keyed surrogates in place of personal data and secrets.
+
+    The key is the session's setting ``starhouse.surrogates.key``.  Set it to a secret before
+    publishing anything: with the default, anyone can check guesses.
+    """
+    key = spark.conf.get("starhouse.surrogates.key", "not a secret")
+    return replace_personal_data(read_table(spark, data_dir, "documents"), key)
