@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starhouse.llm import language_id, toxicity
 from starhouse.llm.decontamination import contamination
 from starhouse.llm.embedding_dedup import near_duplicate_vectors
+from starhouse.llm.line_dedup import drop_recurring_lines
 from starhouse.llm.near_dedup import near_duplicates
 from starhouse.llm.pieces import encode_texts, load_vocabulary
 from starhouse.llm.substring_dedup import remove_repeated_passages
@@ -81,3 +82,8 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get("starhouse.surrogates.key", "not a secret")
     return replace_personal_data(read_table(spark, data_dir, "documents"), key)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return drop_recurring_lines(read_table(spark, data_dir, "documents"))
