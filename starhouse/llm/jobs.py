@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import language_id, toxicity
+from starhouse.llm import language_id, lm_scoring, toxicity
 from starhouse.llm.decontamination import contamination
 from starhouse.llm.embedding_dedup import near_duplicate_vectors
 from starhouse.llm.line_dedup import drop_recurring_lines
@@ -87,3 +87,9 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return drop_recurring_lines(read_table(spark, data_dir, "documents"))
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model trained on all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return lm_scoring.pseudo_likelihood(docs, lm_scoring.train(docs))
