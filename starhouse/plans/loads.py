@@ -8,6 +8,7 @@ change batch to the last published star.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -15,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions.dates import ntz_lit
 from starhouse.model import (
     BRIDGE_SCHEMA,
     DIM_DISTRICT_SCHEMA,
@@ -28,7 +30,7 @@ from starhouse.model import (
 )
 from starhouse.operators.calendar import build_dim_date
 from starhouse.operators.checks import CheckFailed
-from starhouse.operators.current import keep_latest
+from starhouse.operators.current import LATEST_ORDER, keep_latest
 from starhouse.operators.dimensions import (
     SEQ,
     build_dim_reason,
@@ -87,6 +89,19 @@ def seed_star(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
+# What facts and dimensions take from a notice besides its id and reasons.
+FACT_SOURCE_COLUMNS = [
+    "address",
+    "city",
+    "state",
+    "zip",
+    "file_date",
+    "constraints_date",
+    "supervisor_district",
+    "neighborhood",
+]
+
+
 @dataclass
 class CurrentBatch:
     """Current notices of a batch (with ``reason_mask``) and the batch's landed row count."""
@@ -95,10 +110,10 @@ class CurrentBatch:
     raw_rows: int
 
 
-def current_batch(raw: DataFrame, snapshots: Sequence[str] | None = None) -> CurrentBatch:
+def current_batch(raw: DataFrame, snapshots: Sequence[dt.datetime] | None = None) -> CurrentBatch:
     """Validate landed rows and keep the latest version of each notice, with its reason mask.
 
-    With ``snapshots`` (the landing times the rows span, in order) the latest
+    With ``snapshots`` (the landing times that the rows span, in order) the latest
     version is kept per notice *and snapshot*, numbered by column ``_seq``,
     so several snapshots can be applied at once.  The result is materialised
     once in the shared folder, since dimensions, groups and facts all read
@@ -113,12 +128,13 @@ def current_batch(raw: DataFrame, snapshots: Sequence[str] | None = None) -> Cur
         *[F.count_if(F.col(c).isNull()).alias(c) for c in REQUIRED_NOTICE_COLUMNS],
     )
     if snapshots:
-        pairs = [x for i, t in enumerate(snapshots, 1) for x in (F.lit(t), F.lit(i))]
-        checked = checked.withColumn(SEQ, F.create_map(*pairs)[F.col("landed_at").cast("string")])
-        latest = keep_latest(checked, key=["eviction_id", SEQ])
-    else:
-        latest = keep_latest(checked)
-    current = cut_lineage(with_reason_mask(latest))
+        pairs = [x for i, t in enumerate(snapshots, 1) for x in (ntz_lit(t), F.lit(i))]
+        checked = checked.withColumn(SEQ, F.create_map(*pairs)[F.col("landed_at")])
+    # The flags shrink to one mask before the rows are compared and shuffled.
+    seq = [SEQ] if snapshots else []
+    order = [c for c in LATEST_ORDER if c in checked.columns]
+    narrow = with_reason_mask(checked).select("eviction_id", *seq, *order, *FACT_SOURCE_COLUMNS, "reason_mask")
+    current = cut_lineage(keep_latest(narrow, key=["eviction_id", *seq]))
     metrics = observed(obs)
     if metrics is None:
         # The observed input was optimised away: count it directly.
@@ -225,7 +241,7 @@ def apply_batch(
     scanning the dimensions, and when it was built from the same census
     inputs the census dimensions are reused as they are.
     """
-    prior = prior or {}
+    prior = {} if prior is None else prior
     info = prior.get("info", {})
     maxima = prior.get("max_keys")
     census_changed = info.get("census") != census.ident
@@ -295,7 +311,12 @@ def apply_batch(
         lookup,
     )
     delta = delta.observe(after, F.count(F.lit(1)).alias("n"))
-    fact = upsert(star["fact_evictions"], delta, ["eviction_key"])
+    if prior is SEED_PRIOR:
+        fact = delta
+    else:
+        # The keys come from the notices, so the lookups run once.
+        replaced = notices.select(F.col("eviction_id").alias("eviction_key"))
+        fact = star["fact_evictions"].join(replaced, "eviction_key", "left_anti").unionByName(delta)
     out = dict(star)
     out.update(
         dim_district=dim_district,
@@ -338,8 +359,11 @@ def apply_and_publish(
     info: dict | None = None,
     extras: Extras | None = None,
     base_version: str | None = None,
+    from_seed: bool = False,
 ) -> str | None:
-    """Apply a batch to the latest star of ``store`` (or to the seed if it has none) and commit.
+    """Apply a batch to a star of ``store`` (by default its latest, or the seed if it has none) and commit.
+
+    With ``from_seed`` the store's earlier versions are ignored.
 
     On an empty store this is a full load: the first snapshot's reason sets
     are numbered by their code text.  The fact table is written first; the
@@ -347,7 +371,7 @@ def apply_and_publish(
     added members, and other unchanged tables are shared with the previous
     version.  An empty batch of an incremental load commits nothing.
     """
-    base_version = base_version or store.latest()
+    base_version = None if from_seed else base_version or store.latest()
     if base_version is None:
         previous, manifest, order = None, SEED_PRIOR, GROUP_ORDER_TEXT
         star = seed_star(store.spark)

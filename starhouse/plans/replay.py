@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import ntz_lit
 from starhouse.plans.loads import CensusSources
 from starhouse.plans.store import StarStore
-from starhouse.streaming.snapshots import StarHandler
+from starhouse.streaming.snapshots import Landed, StarHandler
 
 
 def feed_run_stats(feed: DataFrame) -> DataFrame:
@@ -45,10 +45,9 @@ def replay_daily_loads(feed: DataFrame, census: CensusSources, store: StarStore)
     stamps = [r[0] for r in feed.select("landed_at").distinct().orderBy("landed_at").collect()]
     after: list[tuple] = []
     for ts in stamps:
-        landed = ts.isoformat(sep=" ")
-        done = handler.applied_until()
-        if done is None or landed > done:
-            handler.apply(feed.where(F.col("landed_at") == ntz_lit(ts)), landed)
+        landed, latest = Landed(ts, ""), store.latest()
+        if landed not in handler.applied(latest):
+            handler.apply(feed.where(F.col("landed_at") == ntz_lit(ts)), [landed], latest)
         manifest = store.manifest(store.latest())
         counts = manifest["counts"]
         # Group keys are dense from 1, so the greatest key is the group count.

@@ -54,6 +54,7 @@ class StarStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: dict[str, list[str]] = {}  # table folders of the versions published by this object
 
     def versions(self) -> list[str]:
         """Committed versions in ascending order."""
@@ -138,6 +139,7 @@ class StarStore:
                 out = out.coalesce(1)
             out.write.mode("overwrite").parquet(path)
             paths[name] = path
+            self.written.setdefault(version, []).append(path)
             got = observed(obs)
             if got is None:
                 written = self.spark.read.parquet(path)
@@ -198,6 +200,31 @@ class StarStore:
         )
         return version
 
+    def expire(self, keep: int = 1) -> list[str]:
+        """Remove versions older than the ``keep`` newest; returns the removed ones.
+
+        Only versions that this object has published are removed.  A table
+        folder stays as long as any remaining version reads it.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        versions = self.versions()
+        old = [v for v in versions[:-keep] if v in self.written]
+        used = {path for v in versions if v not in old for path in self.manifest(v)["tables"].values()}
+        for version in old:
+            # Without its manifest the version is gone for readers; its files follow.
+            storage.remove(self.spark, f"{self.root}/{version}/{MANIFEST}")
+        for version in list(self.written):
+            if version in versions and version not in old:
+                continue
+            for path in [p for p in self.written[version] if p not in used]:
+                storage.remove(self.spark, path)
+                self.written[version].remove(path)
+            if not self.written[version]:
+                storage.remove(self.spark, f"{self.root}/{version}")
+                del self.written[version]
+        return old
+
     def publish_report(self, version: str | None = None) -> DataFrame:
         """One row per table of a committed version: name, row count and key column."""
         version = version or self.latest()

@@ -94,6 +94,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself, with everything in it."""
+    fs, p = _jpath(spark, path)
+    fs.delete(p, True)
+
+
 def write_json(spark: SparkSession, path: str, obj) -> None:
     write_text(spark, path, json.dumps(obj, sort_keys=True))
 
