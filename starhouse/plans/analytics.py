@@ -8,6 +8,7 @@ census areas are broadcast; the bridge is left to adaptive execution.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -28,9 +29,12 @@ def _calendar(star: Star, *cols: str) -> DataFrame:
     return F.broadcast(star["dim_date"].select("date_key", *cols))
 
 
-def monthly_trend(star: Star) -> DataFrame:
-    """Notices per filing month (``yyyy/MM``); undated facts left out."""
-    per_day = _facts(star).groupBy("file_date_key").agg(F.count(F.lit(1)).alias("n"))
+def monthly_trend(star: Star, start: dt.date | None = None) -> DataFrame:
+    """Notices per filing month (``yyyy/MM``), optionally since a start date; undated facts left out."""
+    facts = _facts(star)
+    if start is not None:
+        facts = facts.where(F.col("file_date_key") >= int(start.strftime("%Y%m%d")))
+    per_day = facts.groupBy("file_date_key").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_day.join(_calendar(star, "year_month"), per_day.file_date_key == F.col("date_key"))
         .groupBy("year_month")
@@ -38,7 +42,7 @@ def monthly_trend(star: Star) -> DataFrame:
     )
 
 
-def _reason_members(star: Star) -> DataFrame:
+def reason_members(star: Star) -> DataFrame:
     """(reason_group_key, reason_desc) for every bridge row.
 
     The bridge is usually small, but its bound (19 rows for each of up to
@@ -55,7 +59,7 @@ def reason_trend(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     return (
-        counts.join(_reason_members(star), "reason_group_key")
+        counts.join(reason_members(star), "reason_group_key")
         .join(_calendar(star, "year_month"), F.col("file_date_key") == F.col("date_key"))
         .groupBy("year_month", "reason_desc")
         .agg(F.sum("n").cast("bigint").alias("notices"))
@@ -153,7 +157,7 @@ def reason_mix_by_district(star: Star) -> DataFrame:
     counts = facts.groupBy("district_key", "reason_group_key").agg(F.count(F.lit(1)).alias("n"))
     totals = facts.groupBy("district_key").agg(F.count(F.lit(1)).alias("total"))
     per_reason = (
-        counts.join(_reason_members(star), "reason_group_key")
+        counts.join(reason_members(star), "reason_group_key")
         .groupBy("district_key", "reason_desc")
         .agg(F.sum("n").cast("bigint").alias("notices"))
     )
@@ -364,7 +368,7 @@ def notice_volume_forecast(star: Star, horizon: int = 3, months: int = 24) -> Da
         F.count(F.lit(1)).alias("n")
     )
     per_month = (
-        counts.join(_reason_members(star), "reason_group_key")
+        counts.join(reason_members(star), "reason_group_key")
         .join(_district_names(star), "district_key", "left")
         .select(
             F.coalesce("district", F.lit(UNKNOWN)).alias("district"),

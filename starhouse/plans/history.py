@@ -274,3 +274,50 @@ def approx_top_neighborhoods(feed: DataFrame, share: float = 0.05) -> DataFrame:
         .where(F.col("neighborhood").isNotNull() & (F.col("est_rows") > F.lit(share) * F.col("_n")))
         .select("neighborhood", F.col("est_rows").cast("bigint"))
     )
+
+
+def constraint_expiry_calendar(current: DataFrame, as_of: dt.date) -> DataFrame:
+    """Current notices whose constraint period ends after ``as_of``, per month of its end and district."""
+    end = F.to_date("constraints_date")
+    return (
+        current.where(end > F.lit(as_of))
+        .groupBy(F.date_format(end, "yyyy/MM").alias("end_month"), "supervisor_district")
+        .agg(F.count(F.lit(1)).alias("notices"))
+    )
+
+
+def notices_under_constraint(current: DataFrame) -> DataFrame:
+    """Notices whose address received further notices while their constraint period was running.
+
+    Filings are counted per address and day first.  Running totals at the
+    filing date and at the end of the period then give the notices between
+    them, so notices of one address are never paired with each other.
+    """
+    own = current.select(
+        "eviction_id",
+        address_key(F.col("address")).alias("address_key"),
+        F.to_date("file_date").alias("file_date"),
+        F.to_date("constraints_date").alias("constraints_date"),
+    ).where(F.col("address_key").isNotNull() & F.col("file_date").isNotNull())
+    by_day = Window.partitionBy("address_key").orderBy("file_date")
+    days = (
+        own.groupBy("address_key", "file_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("address_key", "file_date", F.sum("n").over(by_day).alias("until"), F.lead("file_date").over(by_day).alias("next_date"))
+    )
+    held = own.where(F.col("constraints_date") > F.col("file_date")).join(days, ["address_key", "file_date"])
+    held = held.where(F.col("next_date") <= F.col("constraints_date"))
+    ends = held.select("address_key", F.col("constraints_date").alias("day")).distinct()
+    marks = ends.select("*", F.lit(None).cast("bigint").alias("total"), F.lit(True).alias("asked")).unionByName(
+        days.select("address_key", F.col("file_date").alias("day"), F.col("until").alias("total"), F.lit(False).alias("asked"))
+    )
+    in_order = Window.partitionBy("address_key").orderBy("day", "asked")
+    totals = marks.select("address_key", "day", "asked", F.last("total", ignorenulls=True).over(in_order).alias("total")).where("asked")
+    return held.join(totals.withColumnRenamed("day", "constraints_date"), ["address_key", "constraints_date"]).select(
+        "eviction_id",
+        "address_key",
+        "file_date",
+        "constraints_date",
+        (F.col("total") - F.col("until")).alias("later_notices"),
+        F.col("next_date").alias("first_later_date"),
+    )

@@ -11,16 +11,19 @@ than rebuilt; otherwise a full load builds and publishes it first.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse import storage
+from starhouse.model import REASON_FLAGS, STAR_TABLE_KEYS
 from starhouse.operators import dimensions as dims
 from starhouse.operators import reasons
 from starhouse.operators.checks import require_unique
-from starhouse.operators.current import first_landing, keep_latest, later_landings
+from starhouse.operators.current import LATEST_ORDER, first_landing, keep_latest, later_landings
 from starhouse.operators.merge import insert_missing
-from starhouse.plans import analytics, history, integrity, replay
+from starhouse.plans import analytics, history, insights, integrity, replay
 from starhouse.plans.loads import (
     BatchResult,
     CensusSources,
@@ -66,9 +69,12 @@ def published_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return store.read()
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current notices: the latest version of each notice id."""
-    return keep_latest(notices(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current notices, the latest version of each notice id, with ``columns`` (all if none are named)."""
+    feed = notices(spark, data_dir)
+    if columns:
+        feed = feed.select("eviction_id", *LATEST_ORDER, *[c for c in columns if c not in LATEST_ORDER])
+    return keep_latest(feed)
 
 
 def build_dim_district(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +98,16 @@ def build_dim_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location dimension from the current notices' (city, state, zip) triples."""
-    return dims.build_dim_location(current(spark, data_dir))
+    return dims.build_dim_location(current(spark, data_dir, "city", "state", "zip"))
 
 
 def notice_reason_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current notice's ordered reason codes."""
-    return reasons.notice_reason_sets(current(spark, data_dir))
+    return reasons.notice_reason_sets(current(spark, data_dir, *REASON_FLAGS))
 
 
 def _groups_with_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    masked = reasons.with_reason_mask(current(spark, data_dir))
+    masked = reasons.with_reason_mask(current(spark, data_dir, *REASON_FLAGS))
     return reasons.build_reason_groups(masked), masked
 
 
@@ -157,9 +163,9 @@ def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.publish_report(store.publish(dict(staging)))
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notices filed per calendar month."""
-    return analytics.monthly_trend(published_star(spark, data_dir))
+def monthly_trend(spark: SparkSession, data_dir: str, start: dt.date | None = None) -> DataFrame:
+    """Notices filed per calendar month, optionally since a start date."""
+    return analytics.monthly_trend(published_star(spark, data_dir), start)
 
 
 def reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,23 +290,49 @@ def notices_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filing-to-source lag statistics per filing year."""
-    return history.filing_lag_stats(current(spark, data_dir))
+    return history.filing_lag_stats(current(spark, data_dir, "file_date", "created_at"))
 
 
 def active_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current notices with a running constraint period, per district."""
-    feed = notices(spark, data_dir)
-    return history.active_constraints(keep_latest(feed), history.latest_landing_date(feed))
+    held = current(spark, data_dir, "constraints_date", "supervisor_district")
+    return history.active_constraints(held, history.latest_landing_date(notices(spark, data_dir)))
+
+
+def constraint_expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current notices per month in which their constraint period ends, and district."""
+    held = current(spark, data_dir, "constraints_date", "supervisor_district")
+    return history.constraint_expiry_calendar(held, history.latest_landing_date(notices(spark, data_dir)))
+
+
+def notices_under_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices followed by others at their address while their constraint period was running."""
+    return history.notices_under_constraint(current(spark, data_dir, "address", "file_date", "constraints_date"))
+
+
+def dashboard_feed(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2020, 4, 1)) -> DataFrame:
+    """Monthly notices since ``start`` by reason, district, neighborhood and income band."""
+    return insights.dashboard_feed(published_star(spark, data_dir), start)
+
+
+def reason_mix_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reason's share of a district's notices per year, and its change from the year before."""
+    return insights.reason_mix_yearly_change(published_star(spark, data_dir))
+
+
+def reason_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How census measures go with notice rates per reason across neighborhoods."""
+    return insights.reason_demographics(published_star(spark, data_dir))
 
 
 def repeat_addresses_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 addresses with the most current notices."""
-    return history.repeat_addresses_topk(current(spark, data_dir))
+    return history.repeat_addresses_topk(current(spark, data_dir, "address"))
 
 
 def reason_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of reasons is cited on one notice."""
-    return history.reason_cooccurrence(current(spark, data_dir))
+    return history.reason_cooccurrence(current(spark, data_dir, *REASON_FLAGS))
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +342,7 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_filing_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate filing-lag quantiles per supervisor district."""
-    return history.approx_filing_lag_quantiles(current(spark, data_dir))
+    return history.approx_filing_lag_quantiles(current(spark, data_dir, "file_date", "created_at", "supervisor_district"))
 
 
 def approx_top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,3 +431,23 @@ def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every landed snapshot in order, one load per run; one row per run."""
     store = StarStore(spark, storage.fresh_path(spark, "replay"))
     return replay.replay_daily_loads(notices(spark, data_dir), checked_census(spark, data_dir), store)
+
+
+def expire_star_versions(spark: SparkSession, data_dir: str, keep: int = 1) -> DataFrame:
+    """Publish the complete snapshot's star and its update, then remove all but the ``keep`` newest versions.
+
+    Returns each published version's tables with their row counts and whether the version is kept.
+    """
+    feed, checked = notices(spark, data_dir), checked_census(spark, data_dir)
+    store = StarStore(spark, storage.fresh_path(spark, "expiring"))
+    full_load(store, first_landing(feed), checked)
+    incremental_load(store, later_landings(feed), checked)
+    published = store.versions()
+    counts = {v: store.manifest(v)["counts"] for v in published}
+    removed = store.expire(keep)
+    rows = [
+        (number, table, int(counts[v][table]), v not in removed)
+        for number, v in enumerate(published, 1)
+        for table in STAR_TABLE_KEYS
+    ]
+    return spark.createDataFrame(rows, "version int, table_name string, row_count bigint, kept boolean")
