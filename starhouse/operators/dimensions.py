@@ -167,16 +167,14 @@ LOCATION_ORDER = ["city", "state", "zip_code"]
 
 def build_dim_location(notices: DataFrame) -> DataFrame:
     """Location dimension keyed 1..n in binary order of the triple, plus -1."""
-    keyed = number_members(location_triples(notices), LOCATION_ORDER, "location_key", bounded=None)
+    keyed = number_members(location_triples(notices), LOCATION_ORDER, "location_key", bounded=False)
     keyed = keyed.select("location_key", *LOCATION_ORDER)
     return with_unknown(
         keyed, {"location_key": UNKNOWN_KEY, "city": UNKNOWN, "state": UNKNOWN, "zip_code": UNKNOWN}
     )
 
 
-def new_locations(
-    previous: DataFrame, notices: DataFrame, start: int | None = None, bounded: bool | None = None
-) -> DataFrame:
+def new_locations(previous: DataFrame, notices: DataFrame, start: int | None = None) -> DataFrame:
     """Triples of ``notices`` the dimension lacks, keyed after its maximum (or ``start``)."""
     unseen = location_triples(notices).join(
         previous.select(*LOCATION_ORDER), LOCATION_ORDER, "left_anti"
@@ -185,7 +183,7 @@ def new_locations(
         start = max_key(previous, "location_key")
     # Members of an earlier snapshot are numbered before those of a later one.
     order = ([SEQ] if SEQ in unseen.columns else []) + LOCATION_ORDER
-    keyed = number_members(unseen, order, "location_key", start=start, bounded=bounded)
+    keyed = number_members(unseen, order, "location_key", start=start, bounded=False)
     return keyed.select("location_key", *LOCATION_ORDER)
 
 

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from starhouse.storage import cut_lineage
 
 
-# Most members one window task numbers when the member count is not bounded in advance.
-WINDOW_LIMIT = 1_000_000
-
-
 def max_key(df: DataFrame, key_col: str) -> int:
     """Greatest positive key of a dimension; 0 when it has none."""
     value = df.agg(F.max(F.col(key_col))).first()[0]
@@ -30,7 +26,7 @@ def number_members(
     order_cols: Sequence[str | Column],
     key_col: str,
     start: int = 0,
-    bounded: bool | None = True,
+    bounded: bool = True,
 ) -> DataFrame:
     """Add ``key_col`` = start+1, start+2, ... in ascending order of ``order_cols``.
 
@@ -38,11 +34,8 @@ def number_members(
     reason sets: at most 2^19) are numbered by one global window.  An
     unbounded dimension is range-partitioned, numbered within partitions and
     shifted by the counts of the partitions before it, so no single task
-    sees all members.  ``bounded=None`` counts the members first and numbers
-    up to :data:`WINDOW_LIMIT` of them in one window.
+    sees all members.
     """
-    if bounded is None:
-        bounded = df.count() <= WINDOW_LIMIT
     if bounded:
         w = Window.orderBy(*order_cols)
         return df.withColumn(key_col, (F.row_number().over(w) + F.lit(start)).cast("int"))

@@ -264,16 +264,10 @@ def approx_filing_lag_quantiles(current: DataFrame) -> DataFrame:
 def approx_top_neighborhoods(feed: DataFrame, share: float = 0.05) -> DataFrame:
     """Neighborhoods carrying more than ``share`` of all landed rows.
 
-    Counts are combined map-side and the total comes from the same
-    aggregate, so the feed is read once; the counts are exact.
+    Counts are combined map-side and exact.
     """
-    counts = feed.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy())
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col("neighborhood").isNotNull() & (F.col("est_rows") > F.lit(share) * F.col("_n")))
-        .select("neighborhood", F.col("est_rows").cast("bigint"))
-    )
+    counts = feed.where(F.col("neighborhood").isNotNull()).groupBy("neighborhood").agg(F.count(F.lit(1)).alias("est_rows"))
+    return counts.where(F.col("est_rows") > F.lit(share * feed.count()))
 
 
 def constraint_expiry_calendar(current: DataFrame, as_of: dt.date) -> DataFrame:

@@ -40,7 +40,7 @@ from starhouse.operators.dimensions import (
     upsert_by_name,
 )
 from starhouse.operators.facts import check_alt_names, resolve_facts
-from starhouse.operators.keys import WINDOW_LIMIT, max_key, with_unknown
+from starhouse.operators.keys import max_key, with_unknown
 from starhouse.operators.merge import upsert
 from starhouse.operators.reasons import (
     GROUP_ORDER_CODES,
@@ -275,11 +275,7 @@ def apply_batch(
             "dim_location": max_key(star["dim_location"], "location_key"),
             "br_reason_group": max_key(star["br_reason_group"], "reason_group_key"),
         }
-    # New members number at most the batch's rows; few enough go through one window.
-    bounded = True if batch.raw_rows <= WINDOW_LIMIT else None
-    locations = new_locations(
-        star["dim_location"], notices, start=int(maxima.get("dim_location") or 0), bounded=bounded
-    )
+    locations = new_locations(star["dim_location"], notices, start=int(maxima.get("dim_location") or 0))
     dim_location = star["dim_location"].unionByName(locations)
     text_seq = 1 if group_order == GROUP_ORDER_TEXT else None
     groups = new_groups(
