@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm import hashing
 from starhouse.llm.components import connected_components
+from starhouse.llm.groups import whole_groups
 from starhouse.storage import cut_lineage
 
 TABLES = 8
@@ -91,28 +92,6 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"node": part.column("node"), "copies": part.column("copies"), "vector": part.column("vector"), "cells": lists})
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted rows in pieces that never split a group, with the place where each group begins and the end."""
-    held: list[pa.RecordBatch] = []
-
-    def piece(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-        columns = [table.column(k).to_numpy() for k in keys]
-        new = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-        return table, np.concatenate([[0], np.flatnonzero(new) + 1, [table.num_rows]])
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        if all(held[0].column(k)[0] == batch.column(k)[-1] for k in keys):
-            continue
-        table, begins = piece(pa.Table.from_batches(held))
-        yield table.slice(0, begins[-2]), begins[:-1]
-        held = table.slice(begins[-2]).combine_chunks().to_batches()
-    if held:
-        yield piece(pa.Table.from_batches(held))
-
-
 def _found_first(cells_a: np.ndarray, cells_b: np.ndarray, table: int, cell: np.uint64, a_lower: np.ndarray) -> np.ndarray:
     """Whether pairs meet in no earlier table and, of two cells of this table, in the home of the lower node."""
     first = np.ones(len(cells_a), dtype=bool)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm import hashing
-from starhouse.llm.embedding_dedup import whole_groups
+from starhouse.llm.groups import whole_groups
 from starhouse.storage import cut_lineage
 
 LEADING = 3  # leading tokens that choose a leaf
