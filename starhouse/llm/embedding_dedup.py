@@ -71,7 +71,7 @@ def lattice_cells(directions: np.ndarray) -> np.ndarray:
         home = nearest_points(place)
         near = np.argsort(-((place - home) @ NEIGHBOURS.T), axis=1, kind="stable")[:, :VISITS]
         points = np.concatenate([home[:, None], home[:, None] + NEIGHBOURS[near]], axis=1)
-        code = np.full(points.shape[:2], size * TABLES + table, dtype=np.uint64)
+        code = hashing.mix(np.full(points.shape[:2], size * TABLES + table, dtype=np.uint64))
         for k in range(8):
             code = hashing.mix(code + (2 * points[:, :, k]).astype(np.int64).view(np.uint64))
         out[:, table] = code

@@ -43,3 +43,9 @@ def test_odd_vectors(spark):
     alone = {i: (0, i) for i in range(18) if i % 9 < 6}
     assert got == alone | {6: (3, 6), 15: (3, 6), None: (3, 6), 7: (1, 7), 16: (1, 7), 8: (1, 8), 17: (1, 8)}
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_tables_share_no_cells():
+    x = np.random.default_rng(1).normal(size=(3000, 64))
+    cells = embedding_dedup.lattice_cells(x / np.linalg.norm(x, axis=1, keepdims=True))
+    assert sum(len(np.unique(cells[:, t])) for t in range(cells.shape[1])) == len(np.unique(cells))
