@@ -19,9 +19,11 @@ from starhouse.storage import cut_lineage
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE_TITLES = "Mr|Sir|Herr|Monsieur|Señor|Sr|Господин"
-TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})"
+TITLE = rf"\b(?=[MFSHГ])(?:{FEMALE_TITLES}|{MALE_TITLES})\b\.?\s"
+LABEL = r"\b(?i:password|passwd|pwd|token|secret|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?"
 NAME = r"\p{Lu}[\p{Ll}\p{M}]{1,30}"
 
+# What a find looks like; a label or title at its start is kept.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]\d)(?!\d)",
@@ -30,13 +32,11 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\d-])|(?<![\w+])\+\d{8,15}(?!\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
-    "secret": r"(?<=\b(?i:password|passwd|pwd|token|secret|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'=:]{6,200}",
-    "given_female": rf"(?<=\b(?:{FEMALE_TITLES})\.?\s){NAME}(?=\s{NAME})",
-    "given_male": rf"(?<=\b(?:{MALE_TITLES})\.?\s){NAME}(?=\s{NAME})",
-    "surname": rf"(?<=\b{TITLE}\.?\s){NAME}|(?<=\b{TITLE}\.?\s\p{{Lu}}[\p{{Ll}}\p{{M}}]{{1,30}}\s){NAME}",
+    "secret": rf"{LABEL}[^\s\"'=:]{{6,200}}",
+    "name": rf"{TITLE}{NAME}(?:\s{NAME})?",
 }
-ANY = "|".join(f"({p})" for p in PATTERNS.values())
-HINT = rf"[0-9@]|[=:]|\b{TITLE}\b"
+ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+HINT = rf"[0-9@=:]|{TITLE}"
 
 GIVEN = {
     ("given_female", False): ["Alma", "Bella", "Clara", "Daria", "Edith", "Flora", "Greta", "Helen", "Irene", "Julia", "Karin", "Laura", "Maria", "Nora", "Paula", "Rosa"],
@@ -145,6 +145,26 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
     raise ValueError(f"no distinct surrogates after {MOST_DRAWS} draws")
 
 
+def values_of_finds(found: DataFrame) -> DataFrame:
+    """Split finds into a kept ``start`` and the values to replace, with their ``kind`` and ``part``.
+
+    A name with a given name and a surname has two values; everything else has one.
+    """
+    find = F.col("find")
+    kind = F.lit("secret")
+    for name in reversed([k for k in PATTERNS if k != "secret"]):
+        kind = F.when(find.rlike(rf"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
+    start = F.when(kind == "name", F.regexp_extract(find, f"^{TITLE}", 0)).when(kind == "secret", F.regexp_extract(find, f"^{LABEL}", 0)).otherwise("")
+    split = found.withColumn("kind", kind).withColumn("start", start)
+    rest = F.substring("find", F.length("start") + 1, F.length("find"))
+    split = split.withColumn("values", F.when(F.col("kind") == "name", F.split(rest, r"\s")).otherwise(F.array(rest)))
+    gender = F.when(F.col("start").rlike(rf"^(?:{FEMALE_TITLES})\b"), "given_female").otherwise("given_male")
+    role = F.when((F.size("values") == 2) & (F.col("part") == 0), gender).otherwise("surname")
+    return split.select("*", F.posexplode("values").alias("part", "value")).select(
+        "doc", "place", "start", "part", F.when(F.col("kind") == "name", role).otherwise(F.col("kind")).alias("kind"), "value"
+    )
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts with surrogates for personal data and secrets: ``id_col``, ``text`` and ``n_replaced``.
 
@@ -152,14 +172,13 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     finds stay as they are.  One row per input row; other columns are ignored.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc"))
-    kinds = F.array(*map(F.lit, PATTERNS))
-    groups = F.arrays_zip(*(F.regexp_extract_all("text", F.lit(ANY), F.lit(i)).alias(k) for i, k in enumerate(PATTERNS, 1)))
-    listed = F.transform(groups, lambda g: F.array(*(g[k] for k in PATTERNS)))
-    found = source.filter(F.col("text").rlike(HINT)).filter(F.col("text").rlike(ANY)).select("doc", F.posexplode(listed).alias("place", "groups"))
-    kind = F.get(kinds, F.array_position(F.transform("groups", lambda g: g != ""), True).cast("int") - 1)
-    mentions = cut_lineage(found.select("doc", "place", kind.alias("kind"), F.array_join("groups", "").alias("value")).distinct())
+    found = source.filter(F.col("text").rlike(HINT)).select("doc", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "find"))
+    mentions = cut_lineage(values_of_finds(found.distinct()))
     surrogates = distinct_surrogates(mentions.select("kind", "value"), key).select("kind", "value", "surrogate")
-    ordered = mentions.join(surrogates, ["kind", "value"]).groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("found"))
+    in_order = F.array_sort(F.collect_list(F.struct("part", "surrogate")))
+    replaced = mentions.join(surrogates, ["kind", "value"]).groupBy("doc", "place", "start").agg(in_order.alias("parts"))
+    surrogate = F.concat("start", F.array_join("parts.surrogate", " ")).alias("surrogate")
+    ordered = replaced.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("place", surrogate))).alias("found"))
     pieces = F.zip_with(F.split("text", ANY, -1), "found.surrogate", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     return source.join(ordered, "doc", "left").select(
         F.col("id").alias(id_col),
