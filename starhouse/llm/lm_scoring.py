@@ -27,7 +27,7 @@ CLASSES = FREQUENT + ENDINGS
 PLACES = (-3, -2, -1, 1, 2, 3)  # neighbours that a word is predicted from
 HIDDEN = 32
 COUNT_BITS = 18  # counts of rare words are kept in this many bits' worth of buckets
-SHARE = 32  # every so manieth word is trained on, in each round
+SHARE = 32  # one word in this many is trained on in each round
 ROUNDS = 2
 BATCH = 256
 BLOCK = 8192  # words that are scored at a time

@@ -49,6 +49,12 @@ def features(texts: pa.Array) -> Iterator[np.ndarray]:
         yield found[last[found] == order]
 
 
+def _sliced_features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Features of many texts, computed for a bounded part of them at a time."""
+    for part in hashing.text_slices(iter([pa.record_batch({"text": texts})]), "text"):
+        yield from features(part.column("text"))
+
+
 def train(texts: pa.Array, toxic: np.ndarray, smoothing: float = 1.0, penalty: float = 1e-3, steps: int = 80) -> Classifier:
     """Fit the classifier to labelled texts; without both labels every text gets the share of toxic ones.
 
@@ -58,21 +64,21 @@ def train(texts: pa.Array, toxic: np.ndarray, smoothing: float = 1.0, penalty: f
     bias = float(np.log(share / (1 - share)))
     if len(np.unique(toxic)) < 2:
         return Classifier(np.zeros(BUCKETS, dtype=np.float32), bias)
-    found = list(features(texts))
-    bucket, text = np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
-    positive = np.bincount(bucket[toxic[text] == 1], minlength=BUCKETS) + smoothing
-    negative = np.bincount(bucket[toxic[text] == 0], minlength=BUCKETS) + smoothing
+    counts = np.full((2, BUCKETS), smoothing)
+    for label, found in zip(toxic, _sliced_features(texts), strict=True):
+        counts[label, found] += 1
+    negative, positive = counts
     ratio = np.log(positive / (toxic.sum() + 2 * smoothing)) - np.log(negative / ((toxic == 0).sum() + 2 * smoothing))
     ratio[(positive + negative < LEAST_TEXTS + 2 * smoothing) | (np.abs(ratio) < LEAST_RATIO)] = 0
-    told = ratio[bucket] != 0
-    bucket, text = bucket[told], text[told]
+    told = [found[ratio[found] != 0] for found in _sliced_features(texts)]
+    bucket, text = np.concatenate(told), np.repeat(np.arange(len(told), dtype=np.int32), [len(t) for t in told])
     scaled = ratio[bucket]
     weights = np.zeros(BUCKETS)
     mean, square = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     balance = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))
     for step in range(1, steps + 1):
-        score = np.bincount(text, weights[bucket] * scaled, minlength=len(found)) + bias
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) * balance / len(found)
+        score = np.bincount(text, weights[bucket] * scaled, minlength=len(told)) + bias
+        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) * balance / len(told)
         slope = np.append(np.bincount(bucket, scaled * error[text], minlength=BUCKETS) + penalty * weights, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         change = 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
