@@ -6,8 +6,9 @@ most similar template of its leaf, and tokens in which they differ become variab
 Tokens with digits are variable from the start.  Each slice of texts builds its own templates
 first, so that a line found everywhere reaches its leaf's task once per slice.
 
-Copies of a whole document repeat its lines without making them boilerplate.  A template is
-therefore dropped only if it stands between different neighbours in most of its documents.
+Copies of a whole document repeat its lines without making them boilerplate.  Equal texts
+therefore count once, and recurring lines that follow each other are judged by what stands
+before and after all of them: a template is dropped only if that differs in most of its texts.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from starhouse.storage import cut_lineage
 
 LEADING = 3  # leading tokens that choose a leaf
 SIMILAR = 0.7  # share of equal tokens with which a line joins a template
-KEPT = 64  # smallest neighbour hashes kept to estimate how many different ones a template has
+COPY_BITS = 24  # low bits of a document's number, which tell equal texts apart
 SLICE = 4 << 20
 NEWLINE, ANY = ord("\n"), np.uint8(0)
 IS_DIGIT = np.isin(np.arange(256), np.arange(ord("0"), ord("9") + 1))
@@ -47,13 +48,6 @@ def generalise(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, made
 
 
-def distinct_estimate(hashes: np.ndarray) -> float:
-    """How many different hashes a template has seen, from the smallest ``KEPT`` of them."""
-    if len(hashes) < KEPT:
-        return len(hashes)
-    return (KEPT - 1) / max(float(np.sort(hashes)[KEPT - 1]) / 2**64, 1e-18)
-
-
 class Lines:
     """The lines of some texts that hold words: text, number in the text, leaf, and one byte per token."""
 
@@ -79,11 +73,10 @@ class Lines:
         up, down = hashing.WORDS[0].get(len(token) + 1)
         total = np.append(np.uint64(0), np.cumsum(token * up[: len(token)], dtype=np.uint64))
         self.whole = hashing.mix((total[self.first + self.size] - total[self.first]) * down[self.first] + self.leaf)
-        side = np.zeros(len(self.first) + 2, dtype=np.uint64)
-        side[1:-1] = self.leaf
-        same = np.zeros(len(self.first) + 1, dtype=bool)
-        same[1:-1] = self.text[1:] == self.text[:-1]
-        self.between = hashing.mix(np.where(same[:-1], side[:-2], 0) * np.uint64(3) + np.where(same[1:], side[2:], 0))
+        side = (self.leaf >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        same = self.text[1:] == self.text[:-1]
+        self.before, self.after = np.zeros((2, len(self.first)), dtype=np.int32)
+        self.before[1:], self.after[:-1] = np.where(same, side[:-1], 0), np.where(same, side[1:], 0)
 
 
 def _local_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,72 +100,102 @@ def _local_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         order = np.lexsort((lines.number, lines.text, group))
         starts = np.append(np.flatnonzero(np.append(True, np.diff(group[order]) > 0)), len(order))
         heads = group[order[starts[:-1]]]
-        text, between = lines.text[order], lines.between[order]
-        new_text = np.append(True, (np.diff(text) != 0) | (np.diff(group[order]) != 0))
-        seen = [np.unique(between[a:b])[:KEPT].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+        offsets = pa.array(starts, pa.int32())
         yield pa.record_batch(
             {
                 "leaf": pa.array(lines.leaf[first][heads].view(np.int64)),
                 "tokens": pa.array(lines.size[first][heads].astype(np.int32)),
                 "template": pa.array([templates[i].tobytes() for i in heads], pa.binary()),
-                "documents": pa.array(np.add.reduceat(new_text.astype(np.int64), starts[:-1])),
-                "between": pa.array(seen, pa.binary()),
-                "docs": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(batch.column("doc").to_numpy()[text])),
-                "lines": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(lines.number[order], pa.int32())),
+                "docs": pa.ListArray.from_arrays(offsets, pa.array(batch.column("doc").to_numpy()[lines.text[order]])),
+                "lines": pa.ListArray.from_arrays(offsets, pa.array(lines.number[order], pa.int32())),
+                "before": pa.ListArray.from_arrays(offsets, pa.array(lines.before[order])),
+                "after": pa.ListArray.from_arrays(offsets, pa.array(lines.after[order])),
             }
         )
 
 
 def _recurring(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Local templates that belong to a recurring one, from rows sorted by leaf."""
+    """Local templates that belong to one found in ``least`` texts, with its number, from rows sorted by leaf."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, begins in whole_groups(batches, ["leaf", "tokens"]):
-            documents, leaf = rows.column("documents").to_numpy(), rows.column("leaf").to_numpy()
-            counts = np.add.reduceat(documents, begins[:-1])
-            templates, between = rows.column("template"), rows.column("between")
+            leaf, templates, texts = rows.column("leaf").to_numpy(), rows.column("template"), rows.column("texts").combine_chunks()
+            counts, values = texts.value_lengths().to_numpy(), texts.flatten().to_numpy()
+            offsets = np.append(0, np.cumsum(counts))
             found = []
-            for at in np.flatnonzero(counts >= least):
-                part = range(begins[at], begins[at + 1])
-                raw = [templates[i].as_py() for i in part]
-                distinct = list(dict.fromkeys(raw))
-                place = {t: i for i, t in enumerate(distinct)}
-                owner, _ = generalise(np.stack([np.frombuffer(t, dtype=np.uint8) for t in distinct]))
-                owner = owner[[place[t] for t in raw]]
-                for template in np.unique(owner):
-                    own = [part[i] for i in np.flatnonzero(owner == template)]
-                    total = documents[own].sum()
-                    seen = np.unique(np.concatenate([np.frombuffer(between[i].as_py(), dtype=np.uint64) for i in own]))
-                    if total >= least and distinct_estimate(seen) >= max(least, total / 2):
-                        found += [(leaf[own[0]], t) for t in {raw[i - part[0]] for i in own}]
+            for at in np.flatnonzero(np.add.reduceat(counts, begins[:-1]) >= least):
+                a, b = begins[at], begins[at + 1]
+                raw = [t.as_py() for t in templates.slice(a, b - a)]
+                place = {t: i for i, t in enumerate(dict.fromkeys(raw))}
+                owner, _ = generalise(np.stack([np.frombuffer(t, dtype=np.uint8) for t in place]))
+                each = np.repeat(owner[[place[t] for t in raw]], counts[a:b])
+                seen = np.unique(np.stack([each, values[offsets[a] : offsets[b]]]), axis=1)[0]
+                many = np.bincount(seen, minlength=len(place)) >= least
+                number = hashing.mix(leaf[a : a + 1].view(np.uint64) + owner.astype(np.uint64)).view(np.int64)
+                found += [(leaf[a], t, number[i]) for t, i in place.items() if many[owner[i]]]
             if found:
-                yield pa.record_batch({"leaf": pa.array([f[0] for f in found], pa.int64()), "template": pa.array([f[1] for f in found], pa.binary())})
+                kinds = {"leaf": pa.int64(), "template": pa.binary(), "number": pa.int64()}
+                yield pa.record_batch({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), zip(*found, strict=True), strict=True)})
 
     return run
 
 
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What stands around the recurring lines that each one follows or precedes, from rows sorted by document and line."""
+    for rows, _ in whole_groups(batches, ["doc"]):
+        doc, own, before, after = (rows.column(c).to_numpy() for c in ("doc", "own", "before", "after"))
+        new = np.ones(len(doc), dtype=bool)
+        new[1:] = (doc[1:] != doc[:-1]) | (after[:-1] != own[1:]) | (before[1:] != own[:-1])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(doc)) - 1
+        around = (before[first].astype(np.int64) << 32) | after[last].view(np.uint32)
+        yield pa.record_batch(
+            {
+                "number": rows.column("number").combine_chunks(),
+                "text": pa.array(doc >> COPY_BITS),
+                "around": pa.array(around[np.cumsum(new) - 1]),
+            }
+        )
+
+
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_documents: int = 5) -> DataFrame:
-    """Texts without lines whose template recurs in ``least_documents`` documents or more.
+    """Texts without lines whose template recurs in ``least_documents`` different texts or more.
 
     Returns ``id_col``, ``text`` (other lines unchanged, joined by line breaks), ``n_lines`` and
     ``n_dropped``, one row per input row.  Lines without words always stay.  A null text stays
     null and has no lines.  Other columns are ignored.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc"))
+    low = (1 << COPY_BITS) - 1
+    doc = F.xxhash64(text_col).bitwiseAND(F.lit(~low)).bitwiseOR(F.xxhash64(id_col, text_col).bitwiseAND(F.lit(low)))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), doc.alias("doc"))
     local = cut_lineage(
         source.select("text", "doc").mapInArrow(
-            _local_templates, "leaf long, tokens int, template binary, documents long, between binary, docs array<long>, lines array<int>"
+            _local_templates, "leaf long, tokens int, template binary, docs array<long>, lines array<int>, before array<int>, after array<int>"
         )
     )
+    texts = F.array_sort(F.array_distinct(F.transform("docs", lambda d: F.shiftright(d, COPY_BITS))))
     recurring = (
-        local.select("leaf", "tokens", "template", "documents", "between")
+        local.select("leaf", "tokens", "template", F.slice(texts, 1, least_documents).alias("texts"))
         .repartition("leaf")
         .sortWithinPartitions("leaf", "tokens")
-        .mapInArrow(_recurring(least_documents), "leaf long, template binary")
+        .mapInArrow(_recurring(least_documents), "leaf long, template binary, number long")
+        .distinct()
+    )
+    found = local.join(recurring, ["leaf", "template"]).select("number", F.shiftright("leaf", 32).cast("int").alias("own"), "docs", "lines", "before", "after")
+    found = cut_lineage(found)
+    places = (
+        found.select("number", "own", F.explode(F.arrays_zip("docs", "lines", "before", "after")).alias("at"))
+        .select("number", "own", F.col("at.docs").alias("doc"), F.col("at.lines").alias("line"), "at.before", "at.after")
+        .repartition("doc")
+        .sortWithinPartitions("doc", "line")
+        .mapInArrow(_surroundings, "number long, text long, around long")
+        .distinct()
     )
+    judged = places.groupBy("number", "around").agg(F.count("*").alias("n")).groupBy("number").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
+    boilerplate = judged.filter((F.col("different") >= least_documents) & (F.col("different") * 2 >= F.col("n"))).select("number")
     dropped = (
-        local.select("leaf", "template", "docs", "lines")
-        .join(recurring, ["leaf", "template"])
+        found.select("number", "docs", "lines")
+        .join(boilerplate, "number")
         .select(F.explode(F.arrays_zip("docs", "lines")).alias("at"))
         .groupBy(F.col("at.docs").alias("doc"))
         .agg(F.collect_set("at.lines").alias("dropped"))

@@ -39,3 +39,17 @@ def test_repeated_ids_and_empty_table(spark):
     got = drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == 12 and not any("footer" in r.text for r in got)
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_drops_whole_blocks_and_counts_copies_once(spark):
+    rng = random.Random(9)
+    line = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(8))
+    licence = [line() for _ in range(5)]
+    own = [[line(), line()] for _ in range(12)]
+    licensed = ["\n".join([a, *licence, b] if i % 2 else [a, b, *licence]) for i, (a, b) in enumerate(own)]
+    shared = [[line(), line()] for _ in range(10)]
+    texts = licensed + ["\n".join([a, "terms of use apply", b]) for a, b in shared] + ["\n".join([*shared[0], "terms of use apply", *own[0]])] * 60
+    wanted = ["\n".join(o) for o in own + shared] + ["\n".join([*shared[0], *own[0]])] * 60
+    rows = [(i, t, "") for i, t in enumerate(texts)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()}
+    assert [got[i] for i in range(len(rows))] == wanted
