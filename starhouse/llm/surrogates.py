@@ -49,6 +49,7 @@ SYLLABLES = {
     True: ["ба", "ден", "вер", "гол", "жан", "кар", "лин", "мар", "нов", "пел", "рос", "сте", "тор", "вал", "чен", "зан"],
 }
 MOST_DRAWS = 60
+SAME_FORM = 3  # draws after which a surrogate may be longer than what it replaces
 
 
 def _byte(digest: Column, place: Column | int) -> Column:
@@ -79,14 +80,24 @@ def _same_shape(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
+def _surname(parts: list[str], digest: Column) -> Column:
+    """Four syllables, and one more for each further draw, so that surnames never run out."""
+    syllables = F.transform(F.sequence(F.lit(2), F.col("draw") + 5), lambda i: _pick(parts, _byte(digest, i)))
+    return F.initcap(F.array_join(syllables, ""))
+
+
 def _address(value: Column, digest: Column) -> Column:
-    """An IPv4 address whose numbers have as many digits as those of ``value``."""
+    """An IPv4 address whose numbers have as many digits as those of ``value``.
+
+    Where these run out, any IPv4 address is drawn, and at last one of IPv6's documentation range.
+    """
 
     def one(part: Column, place: Column) -> Column:
         drawn = _byte(digest, place * 2) * 256 + _byte(digest, place * 2 + 1)
-        return F.when(F.length(part) == 1, drawn % 10).when(F.length(part) == 2, drawn % 90 + 10).otherwise(drawn % 156 + 100).cast("string")
+        return F.when(F.col("draw") > SAME_FORM, drawn % 256).when(F.length(part) == 1, drawn % 10).when(F.length(part) == 2, drawn % 90 + 10).otherwise(drawn % 156 + 100).cast("string")
 
-    return F.array_join(F.transform(F.split(value, r"\."), one), ".")
+    wide = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring(digest, k, 4)) for k in range(1, 25, 4)))
+    return F.when(F.col("draw") > 4 * SAME_FORM, wide).otherwise(F.array_join(F.transform(F.split(value, r"\."), one), "."))
 
 
 def _card(value: Column, digest: Column) -> Column:
@@ -109,15 +120,16 @@ def with_surrogates(values: DataFrame, key: str) -> DataFrame:
     surname, given = F.lit(None).cast("string"), F.lit(None).cast("string")
     for cyrillic, parts in SYLLABLES.items():
         here = value.rlike(r"\p{IsCyrillic}") == cyrillic
-        surname = F.when(here, F.initcap(F.concat(*(_pick(parts, _byte(digest, i)) for i in range(2, 6))))).otherwise(surname)
+        surname = F.when(here, _surname(parts, digest)).otherwise(surname)
         for gender in ("given_female", "given_male"):
             first = _pick(GIVEN[gender, cyrillic], number)
             tail = F.when(F.col("draw") == 0, "").otherwise(F.concat(F.lit("-"), _pick(GIVEN[gender, cyrillic], _byte(digest, 7))))
             tail = F.when(F.col("draw") > 8, F.concat(tail, F.lit("-"), surname)).otherwise(tail)
             given = F.when(here & (kind == gender), F.concat(first, tail)).otherwise(given)
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[^\d])", 0)
+    more = F.substring(F.translate(digest, "abcdef", "012345"), F.lit(65), F.greatest(F.col("draw") - SAME_FORM, F.lit(0)))
     chosen = (
-        F.when(kind == "email", F.concat(F.substring_index(shaped, "@", 1), F.lit("@"), F.regexp_extract(shaped, r"@([^@]*)\.", 1), F.lit(".example")))
+        F.when(kind == "email", F.concat(F.substring_index(shaped, "@", 1), more, F.lit("@"), F.regexp_extract(shaped, r"@([^@]*)\.", 1), F.lit(".example")))
         .when(kind == "ip", _address(value, digest))
         .when(kind == "card", _card(value, digest))
         .when(kind == "phone", F.concat(country, F.substring(shaped, F.length(country) + 1, F.length(shaped))))
@@ -127,6 +139,7 @@ def with_surrogates(values: DataFrame, key: str) -> DataFrame:
         .when(kind.startswith("given"), given)
         .otherwise(shaped)
     )
+    chosen = F.when(kind.isin("email", "ip", "surname") | kind.startswith("given"), chosen).otherwise(F.concat(chosen, more))
     return values.withColumn("surrogate", chosen).drop("digest", "shaped")
 
 
