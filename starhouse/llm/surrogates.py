@@ -32,7 +32,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\d-])|(?<![\w+])\+\d{8,15}(?!\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
-    "secret": rf"{LABEL}[^\s\"'=:]{{6,200}}",
+    "secret": rf"{LABEL}(?:(?<=\")[^\"\r\n]{{6,}}+(?=\")|(?<=')[^'\r\n]{{6,}}+(?=')|[^\s\"']{{6,}}+)",
     "name": rf"{TITLE}{NAME}(?:\s{NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
