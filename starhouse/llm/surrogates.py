@@ -20,8 +20,11 @@ from starhouse.storage import cut_lineage
 FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE_TITLES = "Mr|Sir|Herr|Monsieur|Señor|Sr|Господин"
 TITLE = rf"\b(?=[MFSHГ])(?:{FEMALE_TITLES}|{MALE_TITLES})\b\.?\s"
+PARTICLE = r"(?:van|von|der|den|de|la|los|del|di|da|du|le|zu|bin|al|el|y|\p{Lu}\.)"
+# Words that often begin a sentence behind a form of address.
+NO_NAME = "The|This|That|Then|There|Thanks?|He|She|It|We|You|They|In|On|At|As|If|And|But|When|I[mn]|Er|Sie|Es|Wir|Ich|Der|Die|Das|Und|Il|Elle|Nous|Vous|Les?|La|Et|Ella|Los|Las|Он|Она|Мы|Вы|Это"
 LABEL = r"\b(?i:password|passwd|pwd|token|secret|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?"
-NAME = r"\p{Lu}[\p{Ll}\p{M}]{1,30}"
+NAME = rf"(?<![\p{{L}}\p{{M}}])(?!(?:{NO_NAME})(?!['’\p{{L}}\p{{M}}-]))\p{{Lu}}(?:[\p{{L}}\p{{M}}]++|['’]\p{{Lu}}[\p{{L}}\p{{M}}]++)(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]*+)*+"
 
 # What a find looks like; a label or title at its start is kept.
 PATTERNS = {
@@ -33,7 +36,7 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "secret": rf"{LABEL}(?:(?<=\")[^\"\r\n]{{6,}}+(?=\")|(?<=')[^'\r\n]{{6,}}+(?=')|[^\s\"']{{6,}}+)",
-    "name": rf"{TITLE}{NAME}(?:\s{NAME})?",
+    "name": rf"{TITLE}(?:{PARTICLE}\s)*+{NAME}(?:\s(?:{PARTICLE}\s)*+{NAME})*+",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 HINT = rf"[0-9@=:]|{TITLE}"
@@ -159,9 +162,9 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 
 def values_of_finds(found: DataFrame) -> DataFrame:
-    """Split finds into a kept ``start`` and the values to replace, with their ``kind`` and ``part``.
+    """Split finds into values to replace, with their ``kind``, their ``part`` and what is kept before each, ``start``.
 
-    A name with a given name and a surname has two values; everything else has one.
+    Each word of a name is a value of its own, the last one its surname; everything else has one value.
     """
     find = F.col("find")
     kind = F.lit("secret")
@@ -170,11 +173,23 @@ def values_of_finds(found: DataFrame) -> DataFrame:
     start = F.when(kind == "name", F.regexp_extract(find, f"^{TITLE}", 0)).when(kind == "secret", F.regexp_extract(find, f"^{LABEL}", 0)).otherwise("")
     split = found.withColumn("kind", kind).withColumn("start", start)
     rest = F.substring("find", F.length("start") + 1, F.length("find"))
-    split = split.withColumn("values", F.when(F.col("kind") == "name", F.split(rest, r"\s")).otherwise(F.array(rest)))
+    is_name = F.col("kind") == "name"
+    split = split.withColumn("values", F.when(is_name, F.regexp_extract_all(rest, F.lit(NAME), F.lit(0))).otherwise(F.array(rest)))
+    split = split.withColumn("gaps", F.when(is_name, F.split(rest, NAME, -1)).otherwise(F.array(F.lit(""))))
     gender = F.when(F.col("start").rlike(rf"^(?:{FEMALE_TITLES})\b"), "given_female").otherwise("given_male")
-    role = F.when((F.size("values") == 2) & (F.col("part") == 0), gender).otherwise("surname")
+    role = F.when(F.col("part") < F.size("values") - 1, gender).otherwise("surname")
+    before = F.concat(F.when(F.col("part") == 0, F.col("start")).otherwise(""), F.get("gaps", F.col("part")))
     return split.select("*", F.posexplode("values").alias("part", "value")).select(
-        "doc", "place", "start", "part", F.when(F.col("kind") == "name", role).otherwise(F.col("kind")).alias("kind"), "value"
+        "doc", "place", before.alias("start"), "part", F.when(is_name, role).otherwise(F.col("kind")).alias("kind"), "value"
+    )
+
+
+def _bare_names(text: Column, names: Column) -> Column:
+    """``text`` in pieces that each end with a name, and whether that is replaced by its surrogate in the map ``names``."""
+    return F.zip_with(
+        F.split(text, NAME, -1),
+        F.regexp_extract_all(text, F.lit(NAME), F.lit(0)),
+        lambda gap, name: F.struct(F.concat(gap, F.coalesce(names[name], name, F.lit(""))).alias("text"), names[name].isNotNull().alias("new")),
     )
 
 
@@ -182,19 +197,27 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """Texts with surrogates for personal data and secrets: ``id_col``, ``text`` and ``n_replaced``.
 
     ``key`` is the secret that the surrogates depend on.  Null texts stay null, and texts without
-    finds stay as they are.  One row per input row; other columns are ignored.
+    finds stay as they are.  A name found behind a form of address is replaced wherever it stands in
+    the same text.  One row per input row; other columns are ignored.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc"))
     found = source.filter(F.col("text").rlike(HINT)).select("doc", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "find"))
     mentions = cut_lineage(values_of_finds(found.distinct()))
     surrogates = distinct_surrogates(mentions.select("kind", "value"), key).select("kind", "value", "surrogate")
-    in_order = F.array_sort(F.collect_list(F.struct("part", "surrogate")))
-    replaced = mentions.join(surrogates, ["kind", "value"]).groupBy("doc", "place", "start").agg(in_order.alias("parts"))
-    surrogate = F.concat("start", F.array_join("parts.surrogate", " ")).alias("surrogate")
+    told = mentions.join(surrogates, ["kind", "value"])
+    in_order = F.array_sort(F.collect_list(F.struct("part", F.concat("start", "surrogate").alias("surrogate"))))
+    replaced = told.groupBy("doc", "place").agg(in_order.alias("parts"))
+    surrogate = F.array_join("parts.surrogate", "").alias("surrogate")
     ordered = replaced.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("place", surrogate))).alias("found"))
-    pieces = F.zip_with(F.split("text", ANY, -1), "found.surrogate", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    return source.join(ordered, "doc", "left").select(
+    names = told.filter((F.col("kind") == "surname") | F.col("kind").startswith("given")).groupBy("doc", "value").agg(F.max_by("surrogate", "kind").alias("surrogate"))
+    names = names.groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("names"))
+    between = F.split("text", ANY, -1)
+    bare = F.when(F.col("names").isNotNull(), F.transform(between, lambda piece: _bare_names(piece, F.col("names"))))
+    gaps = F.when(F.col("names").isNull(), between).otherwise(F.transform("bare", lambda piece: F.array_join(piece["text"], "")))
+    pieces = F.zip_with(gaps, "found.surrogate", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    n_bare = F.size(F.filter(F.flatten("bare"), lambda piece: piece["new"]))
+    return source.join(ordered.join(names, "doc", "left"), "doc", "left").withColumn("bare", bare).select(
         F.col("id").alias(id_col),
         F.when(F.col("found").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")).alias("text"),
-        F.coalesce(F.array_size("found"), F.lit(0)).alias("n_replaced"),
+        (F.coalesce(F.array_size("found"), F.lit(0)) + F.when(F.col("names").isNull(), 0).otherwise(n_bare)).alias("n_replaced"),
     )
