@@ -5,9 +5,9 @@ score is the sum of these conditional log-probabilities.  The network predicts a
 frequent words are classes of their own, all others share one per word ending.  Within such
 a class a word has the share that its count in the corpus gives it.
 
-Counts come from all documents.  Training reads all of them too: every partition takes Adam
-steps on a fixed share of its words, and the partitions' networks are averaged after each
-round, so what is learned grows with the corpus while no task holds more than its own texts.
+Counts come from all documents.  Every word is trained on once: each partition takes Adam steps
+on its words, one slice of texts after the other, and the partitions' networks are averaged
+after each round.  What is learned grows with the corpus while no task holds more than a slice.
 """
 
 from __future__ import annotations
@@ -27,8 +27,7 @@ CLASSES = FREQUENT + ENDINGS
 PLACES = (-3, -2, -1, 1, 2, 3)  # neighbours that a word is predicted from
 HIDDEN = 32
 COUNT_BITS = 18  # counts of rare words are kept in this many bits' worth of buckets
-SHARE = 32  # one word in this many is trained on in each round
-ROUNDS = 2
+ROUNDS = 2  # each takes every second word
 BATCH = 256
 BLOCK = 8192  # words that are scored at a time
 LARGEST = 1.5  # bound on output weights, which keeps the exponentials finite
@@ -109,6 +108,7 @@ class Network:
             rng = np.random.default_rng(7)
             flat = np.concatenate([rng.normal(0, 0.1, int(np.prod(s))) for s in self.SHAPES]).astype(np.float32)
         self.flat = flat.astype(np.float32)
+        self.step, self.mean, self.square = 0, np.zeros_like(self.flat), np.zeros_like(self.flat)
         edges = np.cumsum([0, *(int(np.prod(s)) for s in self.SHAPES)])
         self.parts = [self.flat[a:b].reshape(s) for a, b, s in zip(edges[:-1], edges[1:], self.SHAPES, strict=True)]
 
@@ -126,11 +126,12 @@ class Network:
         return out
 
     def train(self, around: np.ndarray, classes: np.ndarray) -> None:
-        """One pass of Adam steps on the cross entropy."""
+        """One pass of Adam steps on the cross entropy, which go on from those of earlier calls."""
         slopes = Network(np.zeros_like(self.flat))
-        mean, square = np.zeros_like(self.flat), np.zeros_like(self.flat)
+        mean, square = self.mean, self.square
         inputs, shift, output, bias = slopes.parts
-        for step, at in enumerate(range(0, len(classes), BATCH), 1):
+        for at in range(0, len(classes), BATCH):
+            self.step += 1
             x, y = around[at : at + BATCH], classes[at : at + BATCH]
             hidden = self.hidden(x)
             error = np.exp(hidden @ self.parts[2] + self.parts[3])
@@ -144,7 +145,7 @@ class Network:
             shift[:], output[:], bias[:] = back.sum(axis=0), hidden.T @ error, error.sum(axis=0)
             mean += 0.1 * (slopes.flat - mean)
             square += 0.01 * (slopes.flat**2 - square)
-            self.flat -= 0.005 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+            self.flat -= 0.005 * (mean / (1 - 0.9**self.step)) / (np.sqrt(square / (1 - 0.99**self.step)) + 1e-6)
             np.clip(self.parts[2], -LARGEST, LARGEST, out=self.parts[2])
             np.clip(self.parts[3], -20, 20, out=self.parts[3])
 
@@ -162,18 +163,15 @@ def surroundings(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
 def _trained(shared, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, flat = shared.value
-        found = []
+        network, trained, rng = Network(flat.copy()), 0, np.random.default_rng(turn)
         for batch in hashing.text_slices(batches, "text"):
             words = hashing.words(batch.column("text"), lower=True)
             classes = vocabulary.classes(words)
-            picked = np.flatnonzero(hashing.mix(words.hash + np.arange(len(classes), dtype=np.uint64)) % np.uint64(SHARE) == turn)
-            found.append((surroundings(classes, words.text_of_word())[picked].astype(np.int16), classes[picked].astype(np.int16)))
-        around, classes = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (None, np.zeros(0))
-        if len(classes):
-            order = np.random.default_rng(turn).permutation(len(classes))
-            network = Network(flat.copy())
-            network.train(around[order], classes[order])
-            yield pa.record_batch({"weight": pa.array([len(classes)]), "network": pa.array([network.flat.tobytes()], pa.binary())})
+            picked = rng.permutation(np.arange(turn, len(classes), ROUNDS))
+            network.train(surroundings(classes, words.text_of_word())[picked], classes[picked])
+            trained += len(picked)
+        if trained:
+            yield pa.record_batch({"weight": pa.array([trained]), "network": pa.array([network.flat.tobytes()], pa.binary())})
 
     return run
 

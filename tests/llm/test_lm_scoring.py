@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -50,3 +51,11 @@ def test_neighbours_stay_inside_their_text():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert lm_scoring.pseudo_likelihood(docs, lm_scoring.train(docs)).collect() == []
+
+
+def test_every_word_is_trained_on_once():
+    vocabulary = lm_scoring.Vocabulary(np.zeros(0, np.uint64), np.zeros(1 << lm_scoring.COUNT_BITS, np.int64), np.zeros(lm_scoring.ENDINGS, np.int64))
+    shared = SimpleNamespace(value=(vocabulary, lm_scoring.Network().flat))
+    batches = [pa.record_batch({"text": pa.array(["a b c " * 300, "d e"])}), pa.record_batch({"text": pa.array(["f g h"])})]
+    turns = [lm_scoring._trained(shared, turn)(iter(batches)) for turn in range(lm_scoring.ROUNDS)]
+    assert sum(out.column("weight")[0].as_py() for turn in turns for out in turn) == 905
