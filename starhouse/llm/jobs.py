@@ -1,6 +1,6 @@
-"""Runnable corpus jobs over the tables ``documents``, ``benchmark``, ``labels`` and ``embeddings``.
+"""Runnable corpus jobs over the tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``.
 
-Each takes (spark, data_dir) and works on the whole of its tables.
+Each takes (spark, data_dir), or the documents themselves, and works on the whole of its tables.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from starhouse.llm import language_id, lm_scoring, toxicity
 from starhouse.llm.decontamination import contamination
 from starhouse.llm.embedding_dedup import near_duplicate_vectors
 from starhouse.llm.line_dedup import drop_recurring_lines
+from starhouse.llm.main_text import main_texts
+from starhouse.llm.manifest import content_hash, folded_root, merkle_manifest, siblings
 from starhouse.llm.near_dedup import near_duplicates
+from starhouse.llm.periodic_runs import collapse_runs
 from starhouse.llm.pieces import encode_texts, load_vocabulary
 from starhouse.llm.substring_dedup import remove_repeated_passages
 from starhouse.llm.surrogates import replace_personal_data
@@ -93,3 +96,43 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a language model trained on all of them."""
     docs = read_table(spark, data_dir, "documents")
     return lm_scoring.pseudo_likelihood(docs, lm_scoring.train(docs))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: their number, the one with most periods, and digests of all runs and of what is left without them."""
+    found = collapse_runs(docs)
+    more = lambda a, b: a.length * b.period > b.length * a.period
+    nothing = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    longest = F.reduce("runs", nothing, lambda best, run: F.when(best.isNull() | more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("best", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_check(docs: DataFrame, received: str) -> DataFrame:
+    """Merkle proofs of all documents, and whether their texts as received (column ``received``) still lead to the root."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    claimed = content_hash(*(F.col(received if c == "text" else c) for c in columns))
+    proven = merkle_manifest(docs, columns, claimed=claimed).withColumn("folded_root", folded_root(F.col("claimed"), F.col("path")))
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_texts(read_table(spark, data_dir, "pages"), keep=["page_id", "url"]).select("*", F.length("text").cast("long").alias("n_chars"))
