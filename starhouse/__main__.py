@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starhouse.model import DISTRICT_RAW_SCHEMA, NEIGHBORHOOD_RAW_SCHEMA
-from starhouse.plans.loads import census_sources, full_load, incremental_load
+from starhouse.plans.loads import WITHOUT_ID, census_sources, full_load, incremental_load
 from starhouse.plans.store import StarStore
 from starhouse.sources.census import read_census_csv
 from starhouse.streaming.snapshots import StarHandler, run_snapshot_stream
@@ -53,11 +53,13 @@ def main(argv: list[str] | None = None) -> None:
     if not args.feed:
         parser.error(f"{args.command} needs --feed")
     feed = spark.read.parquet(args.feed)
-    if args.command == "full-load":
-        print(full_load(store, feed, census))
-    else:
-        version = incremental_load(store, feed, census)
-        print(version if version else "empty batch: nothing changed")
+    version = (full_load if args.command == "full-load" else incremental_load)(store, feed, census)
+    if version is None:
+        print("empty batch: nothing changed")
+        return
+    print(version)
+    if aside := store.manifest(version)["info"][WITHOUT_ID]:
+        print(f"{aside} rows without a notice id were set aside in {store.manifest(version)['aside'][WITHOUT_ID]}")
 
 
 if __name__ == "__main__":

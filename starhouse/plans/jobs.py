@@ -445,6 +445,8 @@ def expire_star_versions(spark: SparkSession, data_dir: str, keep: int = 1) -> D
     published = store.versions()
     counts = {v: store.manifest(v)["counts"] for v in published}
     removed = store.expire(keep)
+    for v in store.versions():  # what is kept must still be whole
+        counts[v] = {table: df.count() for table, df in store.read(v).items()}
     rows = [
         (number, table, int(counts[v][table]), v not in removed)
         for number, v in enumerate(published, 1)

@@ -50,6 +50,7 @@ from starhouse.operators.reasons import (
     new_groups,
     with_reason_mask,
 )
+from starhouse.plans.ranges import upsert_ranges
 from starhouse.plans.store import StarStore
 from starhouse.storage import cut_lineage, observed
 
@@ -102,12 +103,22 @@ FACT_SOURCE_COLUMNS = [
 ]
 
 
+# A notice without an id cannot become a fact: such rows are set aside, the load goes on.
+NOTICE_ID = "eviction_id"
+WITHOUT_ID = "notices_without_id"
+
+
 @dataclass
 class CurrentBatch:
-    """Current notices of a batch (with ``reason_mask``) and the batch's landed row count."""
+    """Current notices of a batch (with ``reason_mask``), its landed row count, and its rows without a notice id."""
 
     notices: DataFrame
     raw_rows: int
+    without_id: DataFrame | None = None
+    rows_without_id: int = 0
+
+    def aside(self) -> dict[str, DataFrame]:
+        return {WITHOUT_ID: self.without_id} if self.rows_without_id else {}
 
 
 def current_batch(raw: DataFrame, snapshots: Sequence[dt.datetime] | None = None) -> CurrentBatch:
@@ -118,7 +129,8 @@ def current_batch(raw: DataFrame, snapshots: Sequence[dt.datetime] | None = None
     so several snapshots can be applied at once.  The result is materialised
     once in the shared folder, since dimensions, groups and facts all read
     it.  The same job counts the landed rows and the NULLs in required
-    fields, over every landed row; a NULL fails the load.
+    fields, over every landed row.  A NULL row id or system time fails the load;
+    rows without a notice id are set aside and counted.
     """
     cols = [c for c in RAW_NOTICE_COLUMNS + ["landed_at"] if c in raw.columns]
     obs = Observation("batch")
@@ -142,10 +154,11 @@ def current_batch(raw: DataFrame, snapshots: Sequence[dt.datetime] | None = None
             F.count(F.lit(1)).alias("_rows"),
             *[F.count_if(F.col(c).isNull()).alias(c) for c in REQUIRED_NOTICE_COLUMNS],
         ).first().asDict()
-    missing = {c: metrics[c] for c in REQUIRED_NOTICE_COLUMNS if metrics[c]}
+    missing = {c: metrics[c] for c in REQUIRED_NOTICE_COLUMNS if metrics[c] and c != NOTICE_ID}
     if missing:
         raise CheckFailed(f"required fields missing: {missing}")
-    return CurrentBatch(current, int(metrics["_rows"]))
+    without_id = raw.select(*cols).where(F.col(NOTICE_ID).isNull())
+    return CurrentBatch(current, int(metrics["_rows"]), without_id, int(metrics[NOTICE_ID]))
 
 
 # The seed star's key maxima: every dimension starts empty.
@@ -185,10 +198,11 @@ def census_sources(district_raw: DataFrame, neighborhood_raw: DataFrame) -> Cens
 
 @dataclass
 class BatchResult:
-    """The star after a batch, the batch's own fact rows and what changed."""
+    """The star after a batch, the batch's own fact rows with their keys, and what changed."""
 
     star: dict[str, DataFrame]
     fact_delta: DataFrame
+    fact_keys: DataFrame
     new_locations: DataFrame
     new_bridge_rows: DataFrame
     census_changed: bool = True
@@ -307,11 +321,11 @@ def apply_batch(
         lookup,
     )
     delta = delta.observe(after, F.count(F.lit(1)).alias("n"))
+    # The keys come from the notices, so the lookups run once.
+    replaced = batch.notices.select(F.col("eviction_id").alias("eviction_key"))
     if prior is SEED_PRIOR:
         fact = delta
     else:
-        # The keys come from the notices, so the lookups run once.
-        replaced = notices.select(F.col("eviction_id").alias("eviction_key"))
         fact = star["fact_evictions"].join(replaced, "eviction_key", "left_anti").unionByName(delta)
     out = dict(star)
     out.update(
@@ -321,10 +335,11 @@ def apply_batch(
         br_reason_group=bridge,
         fact_evictions=fact,
     )
-    new_info = {"census": census.ident, "alt_dupes": alt_dupes}
+    new_info = {"census": census.ident, "alt_dupes": alt_dupes, WITHOUT_ID: batch.rows_without_id}
     return BatchResult(
         out,
         delta,
+        replaced,
         locations,
         new_bridge,
         census_changed,
@@ -341,10 +356,12 @@ Extras = Callable[[dict[str, DataFrame] | None, BatchResult], dict[str, DataFram
 
 def build_full_star(notices_raw: DataFrame, census: CensusSources) -> BatchResult:
     """The star of a full load, lazily: every current notice applied to the seed."""
-    batch = current_batch(notices_raw)
-    return apply_batch(
-        seed_star(notices_raw.sparkSession), batch, census, group_order=GROUP_ORDER_TEXT, prior=SEED_PRIOR
-    )
+    return _from_seed(current_batch(notices_raw), census)
+
+
+def _from_seed(batch: CurrentBatch, census: CensusSources) -> BatchResult:
+    seed = seed_star(batch.notices.sparkSession)
+    return apply_batch(seed, batch, census, group_order=GROUP_ORDER_TEXT, prior=SEED_PRIOR)
 
 
 def apply_and_publish(
@@ -362,8 +379,8 @@ def apply_and_publish(
     With ``from_seed`` the store's earlier versions are ignored.
 
     On an empty store this is a full load: the first snapshot's reason sets
-    are numbered by their code text.  The fact table is written first; the
-    location dimension and the bridge are rewritten only when the batch
+    are numbered by their code text.  The fact table is written first, and only
+    in the key ranges that the batch touches; the location dimension and the bridge are rewritten only when the batch
     added members, and other unchanged tables are shared with the previous
     version.  An empty batch of an incremental load commits nothing.
     """
@@ -379,7 +396,9 @@ def apply_and_publish(
         star, order = previous, GROUP_ORDER_CODES
     result = apply_batch(star, batch, census, group_order=order, prior=manifest)
     paths = manifest.get("tables", {})
-    tables: dict[str, object] = {"fact_evictions": result.star["fact_evictions"]}
+    held = [] if previous is None else store.ranges(base_version, "fact_evictions")
+    facts = upsert_ranges(held, result.fact_delta, result.fact_keys, "eviction_key", store.range_rows)
+    tables: dict[str, object] = {"fact_evictions": facts}
     for name in STAR_TABLES:
         if name == "fact_evictions":
             continue
@@ -401,6 +420,7 @@ def apply_and_publish(
         info={**result.info, **(info or {})},
         previous=manifest,
         proven_unique={"fact_evictions": result.facts_unique},
+        aside=batch.aside(),
     )
 
 
@@ -426,10 +446,13 @@ def full_load(
 
     ``store`` must be new or its earlier versions are ignored: the star is
     built from the seed.  ``extras`` may derive further tables from the
-    result, committed with it.
+    result, committed with it.  Rows without a notice id are set aside (see
+    :meth:`StarStore.set_aside`) and their number is part of the manifest.
     """
-    result = build_full_star(notices_raw, census)
-    tables = dict(result.star)
+    batch = current_batch(notices_raw)
+    result = _from_seed(batch, census)
+    facts = upsert_ranges([], result.fact_delta, result.fact_keys, "eviction_key", store.range_rows)
+    tables = {**result.star, "fact_evictions": facts}
     if extras is not None:
         tables.update(extras(None, result))
     return store.publish(
@@ -437,6 +460,7 @@ def full_load(
         version=version,
         info={**result.info, **(info or {})},
         proven_unique={"fact_evictions": result.facts_unique},
+        aside=batch.aside(),
     )
 
 

@@ -4,7 +4,8 @@ Each load writes its tables into a new version folder and commits the
 version by writing its manifest last.  Readers only see committed versions,
 so a failed or interrupted load leaves the previous output intact, and
 switching to the new output is the single manifest write.  A version may
-point at an unchanged table of an earlier version instead of copying it.
+point at an unchanged table of an earlier version, or at single key ranges of
+one (see :mod:`starhouse.plans.ranges`), instead of copying them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from starhouse import storage
 from starhouse.storage import observed
 from starhouse.model import STAR_TABLE_KEYS
+from starhouse.plans.ranges import RANGE_ROWS, KeyRange, RangedRows
 
 MANIFEST = "_MANIFEST.json"
 # Concurrent table writes of one version.
@@ -48,12 +50,18 @@ def key_problem_rows(df: DataFrame, key: str, table: str) -> DataFrame:
     )
 
 
+def _paths(table: str | list[str]) -> list[str]:
+    """The folders of a table as its manifest lists them."""
+    return [table] if isinstance(table, str) else table
+
+
 class StarStore:
-    """A folder of star versions, ``<root>/<version>/<table>``."""
+    """A folder of star versions, ``<root>/<version>/<table>``; ``range_rows`` sizes the ranges of the fact table."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, range_rows: int = RANGE_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.range_rows = range_rows
         self.written: dict[str, list[str]] = {}  # table folders of the versions published by this object
 
     def versions(self) -> list[str]:
@@ -85,9 +93,26 @@ class StarStore:
             if name in schemas:
                 # The recorded schema saves reading Parquet footers.
                 reader = reader.schema(T.StructType.fromJson(json.loads(schemas[name])))
-            out[name] = reader.parquet(path)
+            out[name] = reader.parquet(*_paths(path))
         return out
 
+    def ranges(self, version: str, table: str) -> list[KeyRange]:
+        """The key ranges of a table; one that was written whole is a single range."""
+        m = self.manifest(version)
+        if table in m.get("ranges", {}):
+            return [KeyRange(*r) for r in m["ranges"][table]]
+        return [KeyRange(None, m["tables"][table], m["counts"][table])]
+
+    def folders(self, version: str) -> set[str]:
+        """Every folder that a version reads."""
+        m = self.manifest(version)
+        return {p for t in [*m["tables"].values(), *m.get("aside", {}).values()] for p in _paths(t)}
+
+    def set_aside(self, version: str | None = None) -> dict[str, DataFrame]:
+        """Input rows that a version's load could not use, by reason."""
+        m = self.manifest(version or self.latest())
+        return {name: self.spark.read.parquet(path) for name, path in m.get("aside", {}).items()}
+
     def next_version(self) -> str:
         taken = storage.list_children(self.spark, self.root)
         seq = 1 + max([int(n[1:]) for n in taken if n[:1] == "v" and n[1:].isdigit()] or [0])
@@ -102,6 +127,7 @@ class StarStore:
         previous: dict | None = None,
         proven_unique: dict | None = None,
         small: tuple[str, ...] = ("dim_district", "dim_neighborhood", "dim_reason", "dim_date"),
+        aside: dict[str, DataFrame] | None = None,
     ) -> str:
         """Write the tables, check their keys, then commit the version.
 
@@ -112,11 +138,13 @@ class StarStore:
         counts and key maxima of written tables are observed during the
         writes rather than computed again, and all key checks run as one job.
         ``proven_unique`` maps a table to a callable that, after the writes,
-        may prove its keys unique without a check.
+        may prove its keys unique without a check.  :class:`RangedRows` are written
+        by key range, next to the ranges they keep.  The tables ``aside`` belong to the
+        version but not to the star.
         """
         version = version or self.next_version()
         base = f"{self.root}/{version}"
-        paths, counts, maxima, schemas = {}, {}, {}, {}
+        paths, counts, maxima, schemas, ranges = {}, {}, {}, {}, {}
         prev_counts = (previous or {}).get("counts", {})
         prev_max = (previous or {}).get("max_keys", {})
         prev_schemas = (previous or {}).get("schemas", {})
@@ -126,7 +154,19 @@ class StarStore:
                 if name in src:
                     dst[name] = src[name]
 
-        def write(name: str, table: DataFrame) -> None:
+        def write_ranges(name: str, table: RangedRows) -> None:
+            schemas[name] = table.rows.schema.json()
+            found = table.write(f"{base}/{name}")
+            shared = {r.path for r in table.kept}
+            unused = [f"{base}/{name}"] if table.empty and shared else []
+            self.written.setdefault(version, []).extend(unused + [r.path for r in found if r.path not in shared])
+            ranges[name] = [[r.low, r.path, r.rows] for r in found]
+            paths[name] = [r.path for r in found]
+            counts[name] = sum(r.rows for r in found)
+
+        def write(name: str, table: DataFrame | RangedRows) -> None:
+            if isinstance(table, RangedRows):
+                return write_ranges(name, table)
             schemas[name] = table.schema.json()
             path = f"{base}/{name}"
             obs = Observation(f"{name}-{version}")
@@ -150,6 +190,13 @@ class StarStore:
             if key is not None:
                 maxima[name] = max(int(got["max_key"] or 0), 0)
 
+        def write_aside(name: str, rows: DataFrame) -> None:
+            set_aside[name] = f"{base}/aside/{name}"
+            rows.write.mode("overwrite").parquet(set_aside[name])
+            self.written.setdefault(version, []).append(set_aside[name])
+
+        set_aside: dict[str, str] = {}
+
         def write_all(items: list[tuple[str, object]]) -> None:
             frames = []
             for name, table in items:
@@ -169,10 +216,12 @@ class StarStore:
         for name, table in later:
             tables[name] = table
         write_all(later)
+        for name, rows in (aside or {}).items():
+            write_aside(name, rows)
         if check_keys:
             proven = {n for n, proof in (proven_unique or {}).items() if n in paths and proof()}
             checks = [
-                key_problem_rows(self.spark.read.parquet(paths[name]), key, name)
+                key_problem_rows(self.spark.read.parquet(*_paths(paths[name])), key, name)
                 for name, key in STAR_TABLE_KEYS.items()
                 if key is not None
                 and name in paths
@@ -195,6 +244,8 @@ class StarStore:
                 "counts": counts,
                 "max_keys": maxima,
                 "schemas": schemas,
+                "ranges": ranges,
+                "aside": set_aside,
                 "info": info or {},
             },
         )
@@ -204,13 +255,13 @@ class StarStore:
         """Remove versions older than the ``keep`` newest; returns the removed ones.
 
         Only versions that this object has published are removed.  A table
-        folder stays as long as any remaining version reads it.
+        or range folder stays as long as any remaining version reads it.
         """
         if keep < 1:
             raise ValueError("at least one version must be kept")
         versions = self.versions()
         old = [v for v in versions[:-keep] if v in self.written]
-        used = {path for v in versions if v not in old for path in self.manifest(v)["tables"].values()}
+        used = {path for v in versions if v not in old for path in self.folders(v)}
         for version in old:
             # Without its manifest the version is gone for readers; its files follow.
             storage.remove(self.spark, f"{self.root}/{version}/{MANIFEST}")

@@ -33,12 +33,23 @@ def test_calendar_counts(spark):
 
 
 def test_required_field_null_fails(spark):
-    rows = notices(spark, [notice("E1"), notice(None)])
+    rows = notices(spark, [notice("E1")]).withColumn("raw_id", F.lit(None).cast("string"))
     store = StarStore(spark, storage.fresh_path(spark, "t"))
     with pytest.raises(CheckFailed):
         full_load(store, rows, _census(spark))
 
 
+def test_notices_without_id_are_set_aside(spark):
+    store = StarStore(spark, storage.fresh_path(spark, "t"))
+    full_load(store, notices(spark, [notice("E1"), notice(None, city="Nowhere"), notice(None)]), _census(spark))
+    incremental_load(store, notices(spark, [notice(None, city="Lost")]), _census(spark))
+    first, second = store.versions()
+    assert [r.eviction_key for r in store.read(second)["fact_evictions"].collect()] == ["E1"]
+    assert [store.manifest(v)["info"]["notices_without_id"] for v in (first, second)] == [2, 1]
+    assert [r.city for r in store.set_aside(second)["notices_without_id"].collect()] == ["Lost"]
+    assert store.read(second)["dim_location"].where("city in ('Lost', 'Nowhere')").count() == 0
+
+
 @pytest.mark.parametrize("bad", ["1,234", "1.0", "", "ten"])
 def test_unparsable_population_fails(spark, bad):
     with pytest.raises(CensusError):

@@ -5,9 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from starhouse.operators.checks import CheckFailed
 from starhouse.plans import history, jobs
 
 
@@ -19,12 +17,12 @@ def odd_dir(data_root):
     return path
 
 
-def test_star_refuses_null_notice_ids(spark, odd_dir):
+def test_star_leaves_out_rows_without_a_notice_id(spark, odd_dir):
     feed = jobs.notices(spark, odd_dir)
-    if feed.where(F.col("eviction_id").isNull()).limit(1).count() == 0:
-        pytest.skip("no NULL notice id in these tables")
-    with pytest.raises(CheckFailed):
-        jobs.build_fact_evictions(spark, odd_dir).collect()
+    facts = jobs.full_load_job(spark, odd_dir)
+    wanted = feed.where("eviction_id is not null").select("eviction_id").distinct()
+    assert facts.count() == wanted.count() == facts.join(wanted, facts.eviction_key == wanted.eviction_id).count()
+    assert {r["violations"] for r in jobs.star_integrity_check(spark, odd_dir).collect()} == {0}
 
 
 def test_feed_queries_handle_odd_rows(spark, odd_dir):
