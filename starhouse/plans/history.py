@@ -66,10 +66,9 @@ def late_arrivals(feed: DataFrame, days: int = 31) -> DataFrame:
     first = feed.agg(F.min("landed_at")).first()[0]
     versions = feed.groupBy("raw_id", "updated_at").agg(
         F.min("landed_at").alias("first_landed_at"),
-        F.max("eviction_id").alias("eviction_id"),
-        F.min("created_at").alias("created_at"),
+        F.min_by(F.struct("eviction_id", "created_at"), "landed_at").alias("first"),
         F.count(F.lit(1)).alias("copies"),
-    )
+    ).select("raw_id", "updated_at", "first_landed_at", "copies", "first.*")
     lag = F.datediff(F.to_date("first_landed_at"), F.to_date("updated_at"))
     return (
         versions.where(F.col("first_landed_at") > ntz_lit(first))
