@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import date_key
 from starhouse.functions.text import triple_part
 from starhouse.model import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, UNKNOWN_KEY
+from starhouse.operators.hot_keys import heavy_members, lookup
 
 
 class FactKeyError(ValueError):
@@ -31,27 +32,36 @@ def check_alt_names(dim_neighborhood: DataFrame, notices: DataFrame) -> None:
         raise FactKeyError(f"alternate neighborhood name is not unique: {used[0]['neighborhood']}")
 
 
+TRIPLE = ["_city", "_state", "_zip"]
+
+
+def _triple(city: str, state: str, zip_code: str) -> list[Column]:
+    return [triple_part(F.col(c)).alias(part) for part, c in zip(TRIPLE, (city, state, zip_code), strict=True)]
+
+
+def heavy_locations(notices: DataFrame, dim_location: DataFrame) -> DataFrame | None:
+    """The locations that hold a large share of the notices, for :func:`resolve_facts`."""
+    members = dim_location.select(*_triple("city", "state", "zip_code"), "location_key")
+    return heavy_members(notices.select(*_triple("city", "state", "zip")), members, TRIPLE)
+
+
 def resolve_facts(
     notices: DataFrame,
     dim_location: DataFrame,
     dim_district: DataFrame,
     dim_neighborhood: DataFrame,
     groups: DataFrame,
+    heavy: DataFrame | None = None,
     calendar_start: str = CALENDAR_START,
     calendar_end: str = CALENDAR_END,
 ) -> DataFrame:
     """One fact per notice (notices carry ``reason_mask``), -1 on any miss.
 
     Census dimensions and the reason-group lookup are bounded and broadcast;
-    the location dimension grows with the data and is left to the planner.
-    Date keys are computed, not joined.
+    the location dimension grows with the data and is left to the planner,
+    but for its ``heavy`` members, which may hold most notices.  Date keys are computed, not joined.
     """
-    loc = dim_location.select(
-        F.col("city").alias("_city"),
-        F.col("state").alias("_state"),
-        F.col("zip_code").alias("_zip"),
-        "location_key",
-    )
+    loc = dim_location.select(*_triple("city", "state", "zip_code"), "location_key")
     dist = dim_district.where(F.col("district_key") != UNKNOWN_KEY).select(
         F.col("district").alias("supervisor_district"), "district_key"
     )
@@ -66,12 +76,10 @@ def resolve_facts(
         "supervisor_district",
         "neighborhood",
         "reason_mask",
-        triple_part(F.col("city")).alias("_city"),
-        triple_part(F.col("state")).alias("_state"),
-        triple_part(F.col("zip")).alias("_zip"),
+        *_triple("city", "state", "zip"),
     )
     joined = (
-        base.join(loc, ["_city", "_state", "_zip"], "left")
+        lookup(base, loc, TRIPLE, "location_key", F.col("eviction_id"), heavy)
         .join(F.broadcast(dist), "supervisor_district", "left")
         .join(F.broadcast(hood), "neighborhood", "left")
         .join(F.broadcast(groups.select("reason_mask", "reason_group_key")), "reason_mask", "left")

@@ -20,6 +20,7 @@ from starhouse.functions.reasons import (
     reason_count,
     reason_mask,
 )
+from starhouse.model import REASON_FLAGS
 from starhouse.operators.dimensions import SEQ
 from starhouse.operators.keys import max_key, number_members
 
@@ -132,3 +133,21 @@ def assign_groups(notices: DataFrame, lookup: DataFrame) -> DataFrame:
     The lookup holds at most 2^19 small rows, so it is broadcast.
     """
     return notices.join(F.broadcast(lookup.select("reason_mask", "reason_group_key")), "reason_mask", "left")
+
+
+# Reasons whose subsets are spread at once: at most 2^5 rows from one.
+BITS_AT_ONCE = 5
+
+
+def superset_counts(counts: DataFrame) -> DataFrame:
+    """Notices citing at least each set of reasons, from ``notices`` per exact set (``reason_mask``).
+
+    A few reasons at a time, each set passes its count to the sets without some of them.  No
+    step holds more than one row for each of the 2^19 sets.
+    """
+    for low in range(0, len(REASON_FLAGS), BITS_AT_ONCE):
+        here = F.shiftright("reason_mask", low).bitwiseAND((1 << BITS_AT_ONCE) - 1)
+        parts = F.filter(F.sequence(F.lit(0), F.lit((1 << BITS_AT_ONCE) - 1)), lambda part: part.bitwiseAND(here) == part)
+        smaller = F.explode(F.transform(parts, lambda part: F.col("reason_mask") + F.shiftleft(part - here, low)))
+        counts = counts.select(smaller.alias("reason_mask"), "notices").groupBy("reason_mask").agg(F.sum("notices").alias("notices"))
+    return counts

@@ -23,7 +23,7 @@ from starhouse.operators import reasons
 from starhouse.operators.checks import require_unique
 from starhouse.operators.current import LATEST_ORDER, first_landing, keep_latest, later_landings
 from starhouse.operators.merge import insert_missing
-from starhouse.plans import analytics, history, insights, integrity, replay
+from starhouse.plans import analytics, buildings, history, insights, integrity, monitoring, replay, summaries
 from starhouse.plans.loads import (
     BatchResult,
     CensusSources,
@@ -453,3 +453,44 @@ def expire_star_versions(spark: SparkSession, data_dir: str, keep: int = 1) -> D
         for table in STAR_TABLE_KEYS
     ]
     return spark.createDataFrame(rows, "version int, table_name string, row_count bigint, kept boolean")
+
+
+def addresses_affected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different addresses with notices in the twelve months up to each month, per district and overall."""
+    return summaries.addresses_affected(published_star(spark, data_dir))
+
+
+def period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated addresses affected and reporting delay per year, from monthly sketches."""
+    return summaries.period_profile(current(spark, data_dir, "address", "file_date", "created_at"))
+
+
+def building_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address with the building that it is a variant of."""
+    return buildings.building_variants(current(spark, data_dir, "address"))
+
+
+def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which the level of notices changed lastingly, per district and reason."""
+    return monitoring.trend_breaks(published_star(spark, data_dir))
+
+
+def frequent_reason_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reasons that at least one in 1,000 notices cite together."""
+    return monitoring.frequent_reason_sets(reasons.with_reason_mask(current(spark, data_dir, *REASON_FLAGS)))
+
+
+def lookup_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar known neighborhoods for names that the lookup does not know."""
+    hoods = dims.build_dim_neighborhood(census(spark, data_dir)[1])
+    return monitoring.lookup_suggestions(current(spark, data_dir, "neighborhood"), hoods)
+
+
+def data_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of notices with an unresolved area or location, per landed snapshot."""
+    return monitoring.data_quality_trend(notices(spark, data_dir), *census(spark, data_dir))
+
+
+def notice_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten locations per district and quarter whose notices rose most."""
+    return monitoring.notice_hotspots(published_star(spark, data_dir))

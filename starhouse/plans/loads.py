@@ -39,7 +39,7 @@ from starhouse.operators.dimensions import (
     new_locations,
     upsert_by_name,
 )
-from starhouse.operators.facts import check_alt_names, resolve_facts
+from starhouse.operators.facts import check_alt_names, heavy_locations, resolve_facts
 from starhouse.operators.keys import max_key, with_unknown
 from starhouse.operators.merge import upsert
 from starhouse.operators.reasons import (
@@ -319,6 +319,7 @@ def apply_batch(
         dim_district,
         dim_neighborhood,
         lookup,
+        heavy=heavy_locations(notices, dim_location),
     )
     delta = delta.observe(after, F.count(F.lit(1)).alias("n"))
     # The keys come from the notices, so the lookups run once.
