@@ -7,7 +7,7 @@ mergeable sketches, a few kilobytes a month.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse import storage
@@ -61,9 +61,12 @@ def address_bitmaps(facts: DataFrame) -> DataFrame:
 def addresses_in(bitmaps: DataFrame, *groups: str) -> DataFrame:
     """Notices and exact number of different addresses of each group of months and districts."""
     merged = bitmaps.groupBy(*groups, "bucket").agg(F.bitmap_or_agg("addresses").alias("addresses"), F.sum("notices").alias("notices"))
-    return merged.groupBy(*groups).agg(
-        F.sum("notices").alias("notices"), F.sum(F.when(F.col("bucket") > 0, F.bitmap_count("addresses")).otherwise(0)).cast("long").alias("addresses")
-    )
+    return _counted(merged, *groups)
+
+
+def _counted(merged: DataFrame, *groups: str) -> DataFrame:
+    bits = F.when(F.col("bucket") > 0, F.bitmap_count("addresses")).otherwise(0)
+    return merged.select(*groups, "notices", bits.alias("bits")).groupBy(*groups).agg(F.sum("notices").alias("notices"), F.sum("bits").cast("long").alias("addresses"))
 
 
 def addresses_affected(star: dict[str, DataFrame], span: int = SPAN) -> DataFrame:
@@ -71,18 +74,21 @@ def addresses_affected(star: dict[str, DataFrame], span: int = SPAN) -> DataFram
     bitmaps = _stored(address_bitmaps(star["fact_evictions"]), "address-bitmaps")
     first, last = bitmaps.agg(F.min("month"), F.max("month")).first()
     if first is None:
-        return star["fact_evictions"].sparkSession.createDataFrame([], "district string, year_month string, notices long, addresses long")
+        return bitmaps.sparkSession.createDataFrame([], "district string, year_month string, notices long, addresses long")
     names = F.broadcast(star["dim_district"].select("district_key", "district"))
-    named = bitmaps.join(names, "district_key").withColumn("district", F.explode(F.array("district", F.lit(ALL_DISTRICTS))))
-    until = F.least(F.col("month") + span - 1, F.lit(last))
-    counted = addresses_in(named.withColumn("upto", F.explode(F.sequence("month", until))), "district", "upto")
-    grid = named.select("district").distinct().withColumn("upto", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return grid.join(counted, ["district", "upto"], "left").select(
-        "district",
-        month_label(F.col("upto")).alias("year_month"),
-        F.coalesce("notices", F.lit(0)).alias("notices"),
-        F.coalesce("addresses", F.lit(0)).alias("addresses"),
-    )
+    columns = ["district", "bucket", "month", "addresses", "notices"]
+    named = bitmaps.join(names, "district_key").select(*columns)
+    overall = bitmaps.groupBy("bucket", "month").agg(F.bitmap_or_agg("addresses").alias("addresses"), F.sum("notices").alias("notices"))
+    named = named.unionByName(overall.withColumn("district", F.lit(ALL_DISTRICTS)).select(*columns))
+    # A row without notices for every month, so that months in between get their span too.
+    every = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("month")
+    grid = named.select("district", "bucket").distinct().select("district", "bucket", every, F.lit(None).cast("binary").alias("addresses"), F.lit(0).cast("long").alias("notices"))
+    rows = named.withColumn("asked", F.lit(False)).unionByName(grid.withColumn("asked", F.lit(True)))
+    # One district and bucket is at most a row of 4 KB a month, however many notices there are.
+    until = Window.partitionBy("district", "bucket").orderBy("month").rangeBetween(1 - span, 0)
+    merged = rows.select("district", "bucket", "month", "asked", F.bitmap_or_agg("addresses").over(until).alias("addresses"), F.sum("notices").over(until).alias("notices"))
+    counted = _counted(merged.where("asked"), "district", "month")
+    return counted.select("district", month_label(F.col("month")).alias("year_month"), "notices", "addresses")
 
 
 def monthly_sketches(current: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from starhouse.plans.jobs import checked_census, notices
 from starhouse.plans.store import StarStore
 from starhouse.sources.landing import land_feed
 from starhouse.sources.tables import NOTICE_FEED, inputs_store_path
+from starhouse.streaming.changes import append_changes
 from starhouse.streaming.snapshots import (
     LandingAuditHandler,
     LatestStateHandler,
@@ -86,3 +87,10 @@ def stream_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     handler = LandingAuditHandler(StarStore(spark, f"{landing}/audit-log"))
     _run(spark, landing, "audit", handler)
     return handler.audit()
+
+
+def stream_notice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new or changed notice of every streamed snapshot, once."""
+    landing = landed_feed(spark, data_dir)
+    append_changes(spark, landing, f"{landing}/changes", f"{landing}/_checkpoints/changes")
+    return spark.read.parquet(f"{landing}/changes")

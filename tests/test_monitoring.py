@@ -163,3 +163,12 @@ def test_superset_counts(spark, masks):
     counts = superset_counts(spark.createDataFrame([(m, 1) for m in masks], "reason_mask int, notices long"))
     got = {r.reason_mask: r.notices for r in counts.where(F.rand(1) < (1 if max(masks) < 1000 else 0.01)).collect()}
     assert got and all(n == sum(m & part == part for m in masks) for part, n in got.items())
+
+
+def test_bitmaps_answer_any_months_and_districts(spark):
+    rng = random.Random(2)
+    rows = [(rng.randint(1, 3), rng.choice([20200115, 20200203, 20210301, 20211231, -1]), f" {rng.randrange(90)} test  st" if rng.random() < 0.9 else None) for _ in range(800)]
+    bitmaps = summaries.address_bitmaps(spark.createDataFrame(rows, "district_key int, file_date_key int, street_address string"))
+    got = summaries.addresses_in(bitmaps.where("district_key < 3 and month between 2020 * 12 and 2021 * 12 + 2").withColumn("g", F.lit(0)), "g").first()
+    mine = [a for d, day, a in rows if d < 3 and 20200101 <= day < 20210401]
+    assert (got.notices, got.addresses) == (len(mine), len({a for a in mine if a}))
