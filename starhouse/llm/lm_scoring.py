@@ -1,8 +1,9 @@
 """Masked pseudo-likelihood of documents under a small bidirectional network.
 
 Each word is predicted from the words on both sides of it, itself hidden, and a document's
-score is the sum of these conditional log-probabilities.  The network predicts a class:
-frequent words are classes of their own, all others share one per word ending.  Within such
+score is the sum of these conditional log-probabilities.  The network predicts a class in two
+steps, first its group, then its place in the group, so 4,096 classes cost as much as 128.
+Frequent words are classes of their own, all others share one per word ending.  Within such
 a class a word has the share that its count in the corpus gives it.
 
 Counts come from all documents.  Every word is trained on once: each partition takes Adam steps
@@ -22,35 +23,45 @@ from pyspark.sql import functions as F
 
 from starhouse.llm import hashing
 
-FREQUENT, ENDINGS = 448, 64
-CLASSES = FREQUENT + ENDINGS
+GROUPS, IN_GROUP = 64, 64
+CLASSES = GROUPS * IN_GROUP
+ENDINGS = 256
+FREQUENT = CLASSES - ENDINGS
+KNOWN, KNOWN_ENDINGS = 448, 64  # what the network sees of a neighbour: the most frequent words, and coarser endings
+SEEN = KNOWN + KNOWN_ENDINGS
 PLACES = (-3, -2, -1, 1, 2, 3)  # neighbours that a word is predicted from
 HIDDEN = 32
-COUNT_BITS = 18  # counts of rare words are kept in this many bits' worth of buckets
+COUNT_BITS = (12, 22)  # counts of rare words are kept in about four buckets a word, within these bounds
 ROUNDS = 2  # each takes every second word
-BATCH = 256
+BATCH = 1024
 BLOCK = 8192  # words that are scored at a time
-LARGEST = 1.5  # bound on output weights, which keeps the exponentials finite
+RATE = 0.005
+LARGEST = 1.0  # bound on output weights, which keeps the exponentials finite
 
 
 @dataclass
 class Vocabulary:
-    """Sorted hashes of frequent words, and log shares of rare words within their class by count bucket."""
+    """Sorted hashes of frequent words with their ranks, counts by rank, and counts of rare words by bucket and ending."""
 
     frequent: np.ndarray
+    rank: np.ndarray
+    frequent_count: np.ndarray
     bucket_count: np.ndarray
     ending_count: np.ndarray
 
-    def classes(self, words: hashing.Words) -> np.ndarray:
-        out = FREQUENT + endings(words)
+    def classes(self, words: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
+        """The class of each word, and what its neighbours see of it."""
+        ending = endings(words)
+        out = FREQUENT + ending
         if len(self.frequent):
             at = np.minimum(np.searchsorted(self.frequent, words.hash), len(self.frequent) - 1)
-            out = np.where(self.frequent[at] == words.hash, at, out)
-        return out
+            out = np.where(self.frequent[at] == words.hash, self.rank[at], out)
+        return out, np.where(out < KNOWN, out, KNOWN + ending % KNOWN_ENDINGS)
 
     def log_share(self, words: hashing.Words, classes: np.ndarray) -> np.ndarray:
         """Log-probability of each word within its class: 0 for frequent words."""
-        count = self.bucket_count[(words.hash >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] + 1
+        bits = len(self.bucket_count).bit_length() - 1
+        count = self.bucket_count[(words.hash >> np.uint64(64 - bits)).astype(np.int64)] + 1
         total = self.ending_count[np.maximum(classes - FREQUENT, 0)] + 1
         return np.where(classes < FREQUENT, 0, np.log(np.minimum(count / total, 1)))
 
@@ -83,25 +94,47 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def corpus_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Count the words of all texts; what reaches the driver has a fixed size."""
+    """Count the words of all texts; what reaches the driver grows with the number of words up to a bound."""
     counts = texts.mapInArrow(_word_counts, "word long, ending long, count long").groupBy("word", "ending").agg(F.sum("count").alias("count"))
     counts = counts.persist()
-    top = np.array([r.word for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()], dtype=np.int64)
+    best = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
+    top = np.array([r.word for r in best], dtype=np.int64)
     rare = counts.filter(~F.col("word").isin(top.tolist())) if len(top) else counts
-    bucket = F.shiftrightunsigned("word", 64 - COUNT_BITS)
+    bits = min(max(int(rare.count()).bit_length() + 2, COUNT_BITS[0]), COUNT_BITS[1])
+    bucket = F.shiftrightunsigned("word", 64 - bits)
     sums = []
-    for key, size in ((bucket, 1 << COUNT_BITS), (F.col("ending"), ENDINGS)):
+    for key, size in ((bucket, 1 << bits), (F.col("ending"), ENDINGS)):
         table = rare.groupBy(key.alias("key")).agg(F.sum("count").alias("count")).toArrow()
         sums.append(np.zeros(size, dtype=np.int64))
         sums[-1][table.column("key").to_numpy()] = table.column("count").to_numpy()
     counts.unpersist()
-    return Vocabulary(np.sort(top.view(np.uint64)), *sums)
+    order = np.argsort(top.view(np.uint64))
+    return Vocabulary(top.view(np.uint64)[order], order, np.array([r["count"] for r in best], dtype=np.int64), *sums)
+
+
+def add_rows(out: np.ndarray, index: np.ndarray, rows: np.ndarray) -> None:
+    """Set each row of ``out`` to the sum of the ``rows`` with its index."""
+    out[:] = 0
+    order = np.argsort(index, kind="stable")
+    ordered = index[order]
+    begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    out[ordered[begins]] = np.add.reduceat(rows[order], begins, axis=0)
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
 
 
 class Network:
-    """Position-wise embeddings of the neighbours, one hidden layer, and a softmax over the classes."""
+    """Position-wise embeddings of the neighbours, one hidden layer, a softmax over groups and one over places.
+
+    All groups share the weights of the second softmax; each scales the hidden layer in its own
+    way and has its own offsets.
+    """
 
-    SHAPES = ((len(PLACES), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+    SHAPES = ((len(PLACES), SEEN + 1, HIDDEN), (HIDDEN,), (HIDDEN, GROUPS), (GROUPS,), (GROUPS, HIDDEN), (HIDDEN, IN_GROUP), (GROUPS, IN_GROUP))
 
     def __init__(self, flat: np.ndarray | None = None) -> None:
         if flat is None:
@@ -112,51 +145,73 @@ class Network:
         edges = np.cumsum([0, *(int(np.prod(s)) for s in self.SHAPES)])
         self.parts = [self.flat[a:b].reshape(s) for a, b, s in zip(edges[:-1], edges[1:], self.SHAPES, strict=True)]
 
-    def hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.parts[0][k][around[:, k]] for k in range(len(PLACES))) + self.parts[1])
+    @classmethod
+    def of_counts(cls, vocabulary: Vocabulary) -> Network:
+        """A network that starts from the classes' shares of the corpus."""
+        network = cls()
+        count = np.ones((GROUPS, IN_GROUP))
+        count.flat[: len(vocabulary.frequent_count)] += vocabulary.frequent_count
+        count.flat[FREQUENT:] += vocabulary.ending_count
+        groups = count.sum(axis=1)
+        network.parts[3][:], network.parts[6][:] = np.log(groups / groups.sum()), np.log(count / groups[:, None])
+        return network
+
+    def predict(self, around: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hidden layer as the groups and as the places see it, and the probabilities of both."""
+        inputs, shift, to_group, group_bias, scale, to_place, place_bias = self.parts
+        hidden = np.tanh(sum(inputs[k][around[:, k]] for k in range(len(PLACES))) + shift)
+        scaled = hidden * (1 + scale[group])
+        return hidden, scaled, softmax(hidden @ to_group + group_bias), softmax(scaled @ to_place + place_bias[group])
 
     def log_probability(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
         out = np.empty(len(classes))
         for at in range(0, len(classes), BLOCK):
             part = slice(at, at + BLOCK)
-            logits = self.hidden(around[part]) @ self.parts[2]
-            logits += self.parts[3]
-            own = logits[np.arange(len(logits)), classes[part]]
-            out[part] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+            group, place = np.divmod(classes[part], IN_GROUP)
+            _, _, groups, places = self.predict(around[part], group)
+            each = np.arange(len(group))
+            out[part] = np.log(np.maximum(groups[each, group], 1e-30)) + np.log(np.maximum(places[each, place], 1e-30))
         return out
 
     def train(self, around: np.ndarray, classes: np.ndarray) -> None:
         """One pass of Adam steps on the cross entropy, which go on from those of earlier calls."""
         slopes = Network(np.zeros_like(self.flat))
         mean, square = self.mean, self.square
-        inputs, shift, output, bias = slopes.parts
+        _, _, to_group, group_bias, scale, to_place, place_bias = self.parts
         for at in range(0, len(classes), BATCH):
             self.step += 1
-            x, y = around[at : at + BATCH], classes[at : at + BATCH]
-            hidden = self.hidden(x)
-            error = np.exp(hidden @ self.parts[2] + self.parts[3])
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(y)), y] -= 1
-            error /= len(y)
-            back = (error @ self.parts[2].T) * (1 - hidden**2)
-            inputs[:] = 0
+            x, (group, place) = around[at : at + BATCH], np.divmod(classes[at : at + BATCH], IN_GROUP)
+            hidden, scaled, groups, places = self.predict(x, group)
+            each = np.arange(len(x))
+            groups[each, group] -= 1
+            places[each, place] -= 1
+            groups /= len(x)
+            places /= len(x)
+            from_place = places @ to_place.T
+            back = (groups @ to_group.T + from_place * (1 + scale[group])) * (1 - hidden**2)
             for k in range(len(PLACES)):
-                np.add.at(inputs[k], x[:, k], back)
-            shift[:], output[:], bias[:] = back.sum(axis=0), hidden.T @ error, error.sum(axis=0)
+                add_rows(slopes.parts[0][k], x[:, k], back)
+            slopes.parts[1][:] = back.sum(axis=0)
+            slopes.parts[2][:], slopes.parts[3][:] = hidden.T @ groups, groups.sum(axis=0)
+            add_rows(slopes.parts[4], group, from_place * hidden)
+            slopes.parts[5][:] = scaled.T @ places
+            add_rows(slopes.parts[6], group, places)
             mean += 0.1 * (slopes.flat - mean)
             square += 0.01 * (slopes.flat**2 - square)
-            self.flat -= 0.005 * (mean / (1 - 0.9**self.step)) / (np.sqrt(square / (1 - 0.99**self.step)) + 1e-6)
-            np.clip(self.parts[2], -LARGEST, LARGEST, out=self.parts[2])
-            np.clip(self.parts[3], -20, 20, out=self.parts[3])
+            self.flat -= RATE * (mean / (1 - 0.9**self.step)) / (np.sqrt(square / (1 - 0.99**self.step)) + 1e-6)
+            for weights in (to_group, to_place, scale):
+                np.clip(weights, -LARGEST, LARGEST, out=weights)
+            for bias in (group_bias, place_bias):
+                np.clip(bias, -30, 20, out=bias)
 
 
-def surroundings(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Classes of each word's neighbours; ``CLASSES`` stands for places outside its text."""
-    out = np.full((len(classes), len(PLACES)), CLASSES, dtype=np.int64)
+def surroundings(seen: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """What each word sees of its neighbours; ``SEEN`` stands for places outside its text."""
+    out = np.full((len(seen), len(PLACES)), SEEN, dtype=np.int64)
     for k, step in enumerate(PLACES):
-        here = np.arange(max(0, -step), len(classes) - max(0, step))
+        here = np.arange(max(0, -step), len(seen) - max(0, step))
         here = here[text[here] == text[here + step]]
-        out[here, k] = classes[here + step]
+        out[here, k] = seen[here + step]
     return out
 
 
@@ -166,9 +221,9 @@ def _trained(shared, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         network, trained, rng = Network(flat.copy()), 0, np.random.default_rng(turn)
         for batch in hashing.text_slices(batches, "text"):
             words = hashing.words(batch.column("text"), lower=True)
-            classes = vocabulary.classes(words)
+            classes, seen = vocabulary.classes(words)
             picked = rng.permutation(np.arange(turn, len(classes), ROUNDS))
-            network.train(surroundings(classes, words.text_of_word())[picked], classes[picked])
+            network.train(surroundings(seen, words.text_of_word())[picked], classes[picked])
             trained += len(picked)
         if trained:
             yield pa.record_batch({"weight": pa.array([trained]), "network": pa.array([network.flat.tobytes()], pa.binary())})
@@ -190,7 +245,8 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[Vocabulary, np.ndarr
     """The vocabulary and network of a corpus."""
     texts = docs.select(F.col(text_col).alias("text"))
     context = docs.sparkSession.sparkContext
-    vocabulary, flat = corpus_vocabulary(texts), Network().flat
+    vocabulary = corpus_vocabulary(texts)
+    flat = Network.of_counts(vocabulary).flat
     for turn in range(ROUNDS):
         kind = "weight long, network binary"
         rows = texts.mapInArrow(_trained(context.broadcast((vocabulary, flat)), turn), kind).repartition(8).mapInArrow(_averaged, kind).collect()
@@ -205,8 +261,8 @@ def _scores(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
         network = Network(flat)
         for batch in hashing.text_slices(batches, "text"):
             words = hashing.words(batch.column("text"), lower=True)
-            classes, text = vocabulary.classes(words), words.text_of_word()
-            found = network.log_probability(surroundings(classes, text), classes) + vocabulary.log_share(words, classes)
+            (classes, seen), text = vocabulary.classes(words), words.text_of_word()
+            found = network.log_probability(surroundings(seen, text), classes) + vocabulary.log_share(words, classes)
             yield pa.record_batch(
                 {
                     "id": batch.column("id"),
