@@ -31,9 +31,9 @@ KNOWN, KNOWN_ENDINGS = 448, 64  # what the network sees of a neighbour: the most
 SEEN = KNOWN + KNOWN_ENDINGS
 PLACES = (-3, -2, -1, 1, 2, 3)  # neighbours that a word is predicted from
 HIDDEN = 32
-COUNT_BITS = (12, 22)  # counts of rare words are kept in about four buckets a word, within these bounds
+COUNT_BITS = (12, 20)  # counts of rare words are kept in about four buckets a word, within these bounds
 ROUNDS = 2  # each takes every second word
-BATCH = 1024
+BATCH = 2048
 BLOCK = 8192  # words that are scored at a time
 RATE = 0.005
 LARGEST = 1.0  # bound on output weights, which keeps the exponentials finite
@@ -112,13 +112,13 @@ def corpus_vocabulary(texts: DataFrame) -> Vocabulary:
     return Vocabulary(top.view(np.uint64)[order], order, np.array([r["count"] for r in best], dtype=np.int64), *sums)
 
 
-def add_rows(out: np.ndarray, index: np.ndarray, rows: np.ndarray) -> None:
-    """Set each row of ``out`` to the sum of the ``rows`` with its index."""
+def add_rows(out: np.ndarray, index: np.ndarray, rows: np.ndarray, times: int = 1) -> None:
+    """Set each row of ``out`` to the sum of the ``rows`` with its index; each row has ``times`` indices in a row."""
     out[:] = 0
-    order = np.argsort(index, kind="stable")
+    order = np.argsort(index, kind="stable")  # a radix sort, since the indices have 16 bits
     ordered = index[order]
     begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    out[ordered[begins]] = np.add.reduceat(rows[order], begins, axis=0)
+    out[ordered[begins]] = np.add.reduceat(rows[order // times], begins, axis=0)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -178,9 +178,10 @@ class Network:
         slopes = Network(np.zeros_like(self.flat))
         mean, square = self.mean, self.square
         _, _, to_group, group_bias, scale, to_place, place_bias = self.parts
+        tables = (np.arange(len(PLACES)) * (SEEN + 1)).astype(np.int16)
         for at in range(0, len(classes), BATCH):
             self.step += 1
-            x, (group, place) = around[at : at + BATCH], np.divmod(classes[at : at + BATCH], IN_GROUP)
+            x, (group, place) = around[at : at + BATCH], np.divmod(classes[at : at + BATCH].astype(np.int16), IN_GROUP)
             hidden, scaled, groups, places = self.predict(x, group)
             each = np.arange(len(x))
             groups[each, group] -= 1
@@ -189,8 +190,7 @@ class Network:
             places /= len(x)
             from_place = places @ to_place.T
             back = (groups @ to_group.T + from_place * (1 + scale[group])) * (1 - hidden**2)
-            for k in range(len(PLACES)):
-                add_rows(slopes.parts[0][k], x[:, k], back)
+            add_rows(slopes.parts[0].reshape(-1, HIDDEN), (x + tables).ravel(), back, len(PLACES))
             slopes.parts[1][:] = back.sum(axis=0)
             slopes.parts[2][:], slopes.parts[3][:] = hidden.T @ groups, groups.sum(axis=0)
             add_rows(slopes.parts[4], group, from_place * hidden)
@@ -207,7 +207,7 @@ class Network:
 
 def surroundings(seen: np.ndarray, text: np.ndarray) -> np.ndarray:
     """What each word sees of its neighbours; ``SEEN`` stands for places outside its text."""
-    out = np.full((len(seen), len(PLACES)), SEEN, dtype=np.int64)
+    out = np.full((len(seen), len(PLACES)), SEEN, dtype=np.int16)
     for k, step in enumerate(PLACES):
         here = np.arange(max(0, -step), len(seen) - max(0, step))
         here = here[text[here] == text[here + step]]

@@ -64,7 +64,7 @@ def test_every_word_is_trained_on_once():
 
 def test_slopes_are_those_of_the_loss():
     rng = np.random.default_rng(1)
-    around, classes = rng.integers(0, lm_scoring.SEEN + 1, (50, len(lm_scoring.PLACES))), rng.integers(0, lm_scoring.CLASSES, 50)
+    around, classes = rng.integers(0, lm_scoring.SEEN + 1, (50, len(lm_scoring.PLACES))).astype(np.int16), rng.integers(0, lm_scoring.CLASSES, 50)
     network = lm_scoring.Network()
     before = network.log_probability(around, classes).mean()
     start = network.flat.copy()
