@@ -494,3 +494,9 @@ def data_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten locations per district and quarter whose notices rose most."""
     return monitoring.notice_hotspots(published_star(spark, data_dir))
+
+
+def nowcast_recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated final notice counts of the latest six filing months."""
+    latest = notices(spark, data_dir).agg(F.max("landed_at")).first()[0]
+    return monitoring.nowcast_recent_months(current(spark, data_dir, "file_date", "created_at"), latest or dt.datetime.now())

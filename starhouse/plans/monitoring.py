@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions.dates import date_key
 from starhouse.functions.segments import level_changes
 from starhouse.functions.text import address_key, triple_part
 from starhouse.model import UNKNOWN, UNKNOWN_KEY
@@ -115,3 +119,35 @@ def notice_hotspots(star: Star, top: int = 10) -> DataFrame:
     return ranked.join(F.broadcast(star["dim_district"].select("district_key", "district")), "district_key").select(
         "district", label.alias("quarter"), "rank", "city", "state", "zip_code", "notices", "past_mean", "rise"
     )
+
+
+# Months after filing in which the source still gains notices, and the months that its habits are taken from.
+LATE_MONTHS, PAST_MONTHS = 6, 24
+
+
+def nowcast_recent_months(current: DataFrame, landed_at: dt.datetime) -> DataFrame:
+    """What the counts of the six months before ``landed_at`` will come to when all notices have arrived.
+
+    Each month's count grows by the factors by which the counts of earlier months grew from one
+    month after filing to the next.  One pass over the notices gives all sums.
+    """
+    last = landed_at.year * 12 + landed_at.month - 2
+    key = date_key(F.col("file_date"))
+    dated = current.where(key != UNKNOWN_KEY).select(month_number(key).alias("m"), (F.year("created_at") * 12 + F.month("created_at") - 1).alias("created"))
+    delay = F.col("created") - F.col("m")
+
+    def held(first: int, until: int, months: int) -> F.Column:
+        return F.count_if(F.col("m").between(first, until) & (F.greatest(delay, F.lit(0)) <= months))
+
+    pairs = {d: [held(last - d - PAST_MONTHS + 1, last - d, late) for late in (d, d - 1)] for d in range(1, LATE_MONTHS + 1)}
+    sums = dated.agg(
+        *(c.alias(f"{name}{d}") for d, pair in pairs.items() for name, c in zip(("after", "before"), pair, strict=True)),
+        *(held(last - k, last - k, k).alias(f"seen{k}") for k in range(LATE_MONTHS)),
+    )
+    growth = {d: F.when(F.col(f"before{d}") > 0, F.col(f"after{d}") / F.col(f"before{d}")).otherwise(1.0) for d in pairs}
+    rows = []
+    for k in range(LATE_MONTHS):
+        factors = [growth[d] for d in range(k + 1, LATE_MONTHS + 1)]
+        estimate = math.prod(factors, start=F.col(f"seen{k}").cast("double"))
+        rows.append(F.struct(month_label(F.lit(last - k)).alias("year_month"), F.col(f"seen{k}").alias("observed"), estimate.alias("estimate")))
+    return sums.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
