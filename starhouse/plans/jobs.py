@@ -23,7 +23,7 @@ from starhouse.operators import reasons
 from starhouse.operators.checks import require_unique
 from starhouse.operators.current import LATEST_ORDER, first_landing, keep_latest, later_landings
 from starhouse.operators.merge import insert_missing
-from starhouse.plans import analytics, buildings, history, insights, integrity, monitoring, replay, summaries
+from starhouse.plans import amendments, analytics, buildings, history, insights, integrity, monitoring, replay, summaries
 from starhouse.plans.loads import (
     BatchResult,
     CensusSources,
@@ -61,12 +61,17 @@ def checked_census(spark: SparkSession, data_dir: str) -> CensusSources:
     return census_sources(*census(spark, data_dir))
 
 
-def published_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The full-load star of these inputs, built and published on first use."""
+def full_store(spark: SparkSession, data_dir: str) -> StarStore:
+    """The store of these inputs' full-load star, which is built and published on first use."""
     store = StarStore(spark, inputs_store_path(spark, data_dir, STAR_INPUTS, "full"))
     if store.latest() is None:
         full_load(store, notices(spark, data_dir), checked_census(spark, data_dir))
-    return store.read()
+    return store
+
+
+def published_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The full-load star of these inputs."""
+    return full_store(spark, data_dir).read()
 
 
 def current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -500,3 +505,20 @@ def nowcast_recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated final notice counts of the latest six filing months."""
     latest = notices(spark, data_dir).agg(F.max("landed_at")).first()[0]
     return monitoring.nowcast_recent_months(current(spark, data_dir, "file_date", "created_at"), latest or dt.datetime.now())
+
+
+def extend_calendar(spark: SparkSession, data_dir: str, last_day: dt.date = dt.date(2036, 12, 31)) -> DataFrame:
+    """Facts of the star whose calendar is extended to ``last_day``."""
+    target = StarStore(spark, storage.fresh_path(spark, "longer-calendar"))
+    dated = current(spark, data_dir, "file_date", "constraints_date")
+    facts = amendments.extend_calendar(full_store(spark, data_dir), target, dated, last_day)["fact_evictions"]
+    return facts.select(
+        "eviction_key", "file_date_key", "constraints_date_key", "location_key", "district_key", "neighborhood_key", "reason_group_key", "street_address"
+    )
+
+
+def repair_unknown_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members found for unknown districts and neighborhoods, published in a repaired star."""
+    target = StarStore(spark, storage.fresh_path(spark, "repaired"))
+    given = current(spark, data_dir, "supervisor_district", "neighborhood", "client_location")
+    return amendments.repair_unknown_areas(full_store(spark, data_dir), target, given).drop("member_key")

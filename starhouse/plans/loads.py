@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import ntz_lit
 from starhouse.model import (
     BRIDGE_SCHEMA,
+    CALENDAR_END,
     DIM_DISTRICT_SCHEMA,
     DIM_LOCATION_SCHEMA,
     DIM_NEIGHBORHOOD_SCHEMA,
@@ -320,6 +321,7 @@ def apply_batch(
         dim_neighborhood,
         lookup,
         heavy=heavy_locations(notices, dim_location),
+        calendar_end=info.get("calendar_end", CALENDAR_END),
     )
     delta = delta.observe(after, F.count(F.lit(1)).alias("n"))
     # The keys come from the notices, so the lookups run once.
@@ -337,6 +339,8 @@ def apply_batch(
         fact_evictions=fact,
     )
     new_info = {"census": census.ident, "alt_dupes": alt_dupes, WITHOUT_ID: batch.rows_without_id}
+    if "calendar_end" in info:  # a calendar that was extended after the full load
+        new_info["calendar_end"] = info["calendar_end"]
     return BatchResult(
         out,
         delta,
