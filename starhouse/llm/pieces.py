@@ -8,10 +8,16 @@ that can follow the best segmentation of what precedes it becomes the backpointe
 For vocabularies of merged pairs "can follow" means that merging the two pieces' characters
 in order of score leaves their border alone.  Exactly one piece passes at each position, so
 the segmentation equals that of the merges, without replaying them.
+
+Long words, such as whole sentences in scripts without spaces, encoded data or program code,
+are cut first: between characters that no piece holds side by side, and where the segmentation
+of a short stretch suggests a border.  Such a border counts only if the pieces on its two sides
+can follow each other, which makes the parts' pieces those of the whole word.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -26,6 +32,7 @@ from starhouse.llm import hashing
 SPACE = "▁"  # how pieces write a space
 NEVER = np.int64(1 << 40)
 SLICE = 4 << 20
+LONG = 64  # characters from which on a word is cut
 REMEMBERED = 1 << 20  # answers kept about which pieces can follow each other
 
 
@@ -108,6 +115,8 @@ class Encoder:
         end = np.cumsum([len(t) for t in texts])
         self.size = np.diff(end, prepend=0)
         self.key = range_keys(text_keys(codes), end - self.size, end)
+        inside = np.delete(np.arange(1, len(codes)), end[:-1][end[:-1] < len(codes)] - 1)
+        self.neighbours = np.unique(neighbours(codes, inside))
         self.asked = np.full(REMEMBERED, -1, dtype=np.int64)
         self.answer = np.zeros(REMEMBERED, dtype=bool)
         self.taken = np.zeros(REMEMBERED, dtype=np.int32)
@@ -195,6 +204,37 @@ class Encoder:
         self.word_ids = np.concatenate([self.word_ids, piece])[ranges(begins[order], sizes[order])]
         self.words, self.word_start = every[order], np.append(0, np.cumsum(sizes[order]))
 
+    def _cut(self, codes: np.ndarray, total: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words and the parts of long ones begin, and which of these borders are only likely."""
+        size = np.diff(np.append(start, len(codes)))
+        long = np.flatnonzero(size > LONG)
+        inside = ranges(start[long] + 1, size[long] - 1)
+        start = np.union1d(start, inside[~np.isin(neighbours(codes, inside), self.neighbours)])
+        size = np.diff(np.append(start, len(codes)))
+        long, reach = np.flatnonzero(size > LONG), self.longest
+        centres = np.maximum(size[long] - reach, 0) // (2 * reach)
+        centre = np.repeat(start[long], centres) + 2 * reach * (1 + ranges(np.zeros(len(long), dtype=np.int64), centres))
+        likely = [np.zeros(0, dtype=np.int64)]
+        for at in range(0, len(centre), 1 << 16):
+            begin = centre[at : at + (1 << 16)] - reach
+            last, place = self._segment(total, begin, 2 * reach), np.full(len(begin), 2 * reach)
+            while len(live := np.flatnonzero(place > reach)):
+                piece = last[live, place[live]]
+                place[live] -= np.where(piece == self.unknown, 1, self.size[piece])
+            likely.append(begin + place)
+        likely = np.setdiff1d(np.concatenate(likely), start)
+        return np.union1d(start, likely), likely
+
+    def _look_up(self, codes: np.ndarray, total: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Places of the words that begin at ``start`` among those remembered; new ones are learnt."""
+        size = np.diff(np.append(start, len(codes)))
+        keys = hashing.mix(range_keys(total, start, start + size) + size.astype(np.uint64))
+        new, first = np.unique(keys, return_index=True)
+        fresh = ~np.isin(new, self.words, assume_unique=True)
+        if fresh.any():
+            self._learn(codes, total, new[fresh], start[first[fresh]], size[first[fresh]])
+        return np.searchsorted(self.words, keys)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, end to end, and where each text's begin."""
         codes = np.frombuffer("".join(f" {t}" if t else "" for t in texts).encode("utf-32-le"), dtype=np.uint32)
@@ -203,20 +243,30 @@ class Encoder:
         space = codes == ord(SPACE)
         begins = space & np.append(True, ~space[:-1]) if len(codes) else space
         begins[text_start[:-1][np.diff(text_start) > 0]] = True
-        start = np.flatnonzero(begins)
-        size = np.diff(np.append(start, len(codes)))
         total = text_keys(codes)
-        keys = hashing.mix(range_keys(total, start, start + size) + size.astype(np.uint64))
-        new, first = np.unique(keys, return_index=True)
-        fresh = ~np.isin(new, self.words, assume_unique=True)
-        if fresh.any():
-            self._learn(codes, total, new[fresh], start[first[fresh]], size[first[fresh]])
-        at = np.searchsorted(self.words, keys)
+        start, likely = self._cut(codes, total, np.flatnonzero(begins))
+        at = self._look_up(codes, total, start)
+        for tries in itertools.count():
+            right = np.searchsorted(start, likely)
+            before, after = self.word_ids[self.word_start[at[right - 1] + 1] - 1], self.word_ids[self.word_start[at[right]]]
+            wrong = ~self._can_follow(before, after)
+            if not wrong.any():
+                break
+            # Ever more borders around a wrong one go with it, so few rounds are needed.
+            near, each, sums = (1 << tries) - 1, np.arange(len(wrong)), np.append(0, np.cumsum(wrong))
+            wrong = sums[np.minimum(each + near + 1, len(wrong))] > sums[np.maximum(each - near, 0)]
+            start, likely = np.delete(start, right[wrong]), likely[~wrong]
+            at = self._look_up(codes, total, start)
         counts = np.diff(self.word_start)[at]
         ids = self.word_ids[ranges(self.word_start[at], counts)]
         return ids, np.append(0, np.cumsum(counts))[np.searchsorted(start, text_start)]
 
 
+def neighbours(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The characters before and at each place, as one number."""
+    return codes[at - 1].astype(np.uint64) << np.uint64(32) | codes[at]
+
+
 def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """All integers of the ranges that begin at ``start``, end to end."""
     return np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 from sentencepiece import SentencePieceProcessor
 
-from starhouse.llm.pieces import decode_texts, encode_texts, load_vocabulary
+from starhouse.llm.pieces import Encoder, decode_texts, encode_texts, load_vocabulary
 
 
 def test_ids_equal_those_of_the_library(spark):
@@ -24,6 +25,21 @@ def test_ids_equal_those_of_the_library(spark):
     assert {r.doc_id: r.text for r in decode_texts(encoded, vocabulary).collect()} == dict(enumerate(texts))
 
 
+def test_long_texts_without_spaces():
+    rng = random.Random(7)
+    letters = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)])) + "+/"
+    encoded = "".join(rng.choice(letters) for _ in range(100_000))  # looks like base64
+    han = "".join(chr(rng.randint(0x4E00, 0x5200)) if rng.random() < 0.9 else "的。" for _ in range(100_000))
+    code = "".join(rng.choice(["for(i=0;", "i++){", "return", "this.", "value", "\n", "===", "null", "}", "x" * 70]) for _ in range(4000))
+    texts = [encoded, han, code, "a" * 300, "ab" * 200, "-" * 900, "\n" * 400 + "é" * 100, "word " * 30 + encoded[:65]]
+    encoder = Encoder(load_vocabulary())
+    started = time.process_time()
+    ids, begins = encoder.encode(texts)
+    assert time.process_time() - started < 30
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert [ids[a:b].tolist() for a, b in zip(begins[:-1], begins[1:], strict=True)] == library.encode(texts)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encode_texts(docs, load_vocabulary()).collect() == []
