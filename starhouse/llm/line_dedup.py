@@ -141,19 +141,25 @@ def _recurring(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What stands around the recurring lines that each one follows or precedes, from rows sorted by document and line."""
+    """What stands around the recurring lines that each one follows or precedes, from rows sorted by document and line.
+
+    Rows of a table that are equal give the same lines again, which count as one here.
+    """
     for rows, _ in whole_groups(batches, ["doc"]):
-        doc, own, before, after = (rows.column(c).to_numpy() for c in ("doc", "own", "before", "after"))
+        doc, line = rows.column("doc").to_numpy(), rows.column("line").to_numpy()
+        other = np.append(True, (doc[1:] != doc[:-1]) | (line[1:] != line[:-1]))
+        doc, own, before, after = (rows.column(c).to_numpy()[other] for c in ("doc", "own", "before", "after"))
         new = np.ones(len(doc), dtype=bool)
         new[1:] = (doc[1:] != doc[:-1]) | (after[:-1] != own[1:]) | (before[1:] != own[:-1])
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(doc)) - 1
         around = (before[first].astype(np.int64) << 32) | after[last].view(np.uint32)
+        place = np.cumsum(other) - 1
         yield pa.record_batch(
             {
                 "number": rows.column("number").combine_chunks(),
-                "text": pa.array(doc >> COPY_BITS),
-                "around": pa.array(around[np.cumsum(new) - 1]),
+                "text": pa.array(doc[place] >> COPY_BITS),
+                "around": pa.array(around[np.cumsum(new) - 1][place]),
             }
         )
 

@@ -53,3 +53,13 @@ def test_drops_whole_blocks_and_counts_copies_once(spark):
     rows = [(i, t, "") for i, t in enumerate(texts)]
     got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()}
     assert [got[i] for i in range(len(rows))] == wanted
+
+
+def test_repeated_rows_change_nothing(spark):
+    rng = random.Random(10)
+    line = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(8))
+    licence = [line() for _ in range(7)]
+    own = [[line(), line()] for _ in range(12)]
+    rows = [(i, "\n".join([a, *licence, b]), "") for i, (a, b) in enumerate(own)]
+    got = drop_recurring_lines(spark.createDataFrame(rows * 2, SCHEMA).repartition(5)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted((i, "\n".join(o)) for i, o in enumerate(own) for _ in range(2))
