@@ -198,6 +198,7 @@ def near_duplicates(
     confirmed = (
         texts.join(parts, "component")
         .select("component", "node", "text", F.explode(pairs).alias("block"))
+        .repartition("component", "block")  # or all blocks of a cluster stay in the task of the join
         .groupBy("component", "block")
         .applyInArrow(_compare(shingle, percent), "a long, b long")
     )
