@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import d, districts, neighborhoods, notice, notices
 from starhouse import storage
 from starhouse.operators.current import keep_latest
-from starhouse.operators.nearby import nearest
+from starhouse.operators.nearby import candidates, nearest, reaches
 from starhouse.plans.amendments import extend_calendar, repair_unknown_areas
 from starhouse.plans.loads import census_sources, full_load, incremental_load
 from starhouse.plans.store import StarStore
@@ -99,6 +99,16 @@ def test_nearest_points_equal_a_full_comparison(spark):
     assert got == wanted and len(wanted) > 20
 
 
+def test_dense_points_meet_few_others(spark):
+    """The work for a point does not grow with the number of points around it."""
+    grid = spark.range(40_000).select(F.lit(1).alias("kind"), (37 + F.col("id") % 200 * 1e-5).alias("latitude"), (F.floor(F.col("id") / 200) * 1e-5).alias("longitude"))
+    held = grid.withColumn("best", F.struct(F.lit("x").alias("name")))
+    asked = grid.where("rand(1) < 0.01").localCheckpoint()
+    first = reaches(held, "kind", 200)
+    assert first[0] < first[-1] == 200
+    assert candidates(asked, held, "kind", first[0]).count() <= 200 * asked.count()
+
+
 def test_missed_days_between_successful_runs(spark):
     look_back = "$query=SELECT:*,* where :created_at>'{0}'  or\n :updated_at > '{0}' ORDER BY :id LIMIT 10 OFFSET 0"
     runs = [  # made-up runs: day, query, status of the first page, whether an empty page ends it
