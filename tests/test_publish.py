@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starhouse import storage
 from starhouse.plans.store import PublishError, StarStore
@@ -35,3 +36,10 @@ def test_manifest_records_counts_and_maxima(spark):
     assert m["counts"]["dim_location"] == 2 and m["max_keys"]["dim_location"] == 3
     report = store.publish_report(v).collect()
     assert [tuple(r) for r in report] == [("dim_location", 2, "location_key")]
+
+
+def test_small_tables_are_not_computed_by_one_task(spark):
+    store = StarStore(spark, storage.fresh_path(spark, "small"))
+    store.publish({"dim_reason": spark.range(0, 8, 1, 4).select(F.col("id").alias("reason_key"), F.spark_partition_id().alias("task"))})
+    held = store.read()["dim_reason"]
+    assert held.select("task").distinct().count() == 4 and len(held.inputFiles()) == 1
