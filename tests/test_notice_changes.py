@@ -9,6 +9,7 @@ from starhouse import storage
 from starhouse.operators.current import keep_latest
 from starhouse.plans import jobs
 from starhouse.sources.landing import land_batch
+from starhouse.streaming import changes
 from starhouse.streaming.changes import CONTENT, append_changes
 from starhouse.streaming.jobs import stream_notice_changes
 from tests.builders import d, notice, notices
@@ -43,3 +44,14 @@ def test_restart_appends_each_change_once(spark):
     assert second == [*first, ("B", 2, "changed", ["city", "breach"])]
     append_changes(spark, root, f"{root}/changes", f"{root}/checkpoint")
     assert land("03", notice("B")) == [*second, ("B", 3, "changed", ["city", "breach"])]
+
+
+def test_notices_that_share_an_entry_of_the_state_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(changes, "ENTRIES", 1)
+    root = storage.fresh_path(spark, "shared-entry")
+    days = {"01": [notice("A", city="X"), notice("B", city=None)], "02": [notice("B", city="null"), notice("C")], "03": [notice("A", city="X"), notice("C", city='"')]}
+    for day, rows in days.items():
+        land_batch(notices(spark, rows), root, f"2020-05-{day}T060000", landed_at=f"2020-05-{day} 06:00:00")
+        append_changes(spark, root, f"{root}/changes", f"{root}/checkpoint")
+    got = sorted((r.landed_at.day, r.eviction_id, r.kind, r.changed_columns) for r in spark.read.parquet(f"{root}/changes").collect())
+    assert got == [(1, "A", "new", []), (1, "B", "new", []), (2, "B", "changed", ["city"]), (2, "C", "new", []), (3, "C", "changed", ["city"])]
