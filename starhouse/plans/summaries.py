@@ -23,12 +23,6 @@ ADDRESS_SKETCH = 14
 LAG_SKETCH = 800
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = storage.fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def month_number(date_key: Column) -> Column:
     """Months since year 0 of a yyyymmdd key."""
     return (F.floor(date_key / 10000) * 12 + F.floor(date_key / 100) % 100 - 1).cast("int")
@@ -71,7 +65,7 @@ def _counted(merged: DataFrame, *groups: str) -> DataFrame:
 
 def addresses_affected(star: dict[str, DataFrame], span: int = SPAN) -> DataFrame:
     """Different addresses with notices in the ``span`` months up to each month, per district and overall."""
-    bitmaps = _stored(address_bitmaps(star["fact_evictions"]), "address-bitmaps")
+    bitmaps = storage.stored(address_bitmaps(star["fact_evictions"]), "address-bitmaps")
     first, last = bitmaps.agg(F.min("month"), F.max("month")).first()
     if first is None:
         return bitmaps.sparkSession.createDataFrame([], "district string, year_month string, notices long, addresses long")
@@ -116,7 +110,7 @@ def period_profile(current: DataFrame, periods: dict[str, tuple[str, str]] | Non
     ``periods`` maps a name to its first and last month (``2021-03``); by default each
     calendar year and ``all``.
     """
-    months = _stored(monthly_sketches(current), "monthly-sketches")
+    months = storage.stored(monthly_sketches(current), "monthly-sketches")
     if periods is None:
         named = F.array(F.col("year").cast("string"), F.lit("all"))
     else:
