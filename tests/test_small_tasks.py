@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from builders import notice, notices
 from starhouse import storage
 from starhouse.operators.current import keep_latest
+from starhouse.plans.store import StarStore
+from starhouse.streaming.snapshots import Landed, LandingAuditHandler
+
+DAY = dt.datetime(2020, 5, 1, 6)
 
 
 def test_large_files_get_more_shuffle_partitions(spark, tmp_path, monkeypatch):
@@ -25,3 +31,11 @@ def test_settings_return_after_a_failure(spark, tmp_path):
     with pytest.raises(ValueError), storage.small_tasks(spark):
         raise ValueError
     assert spark.conf.get(storage.SCAN_CONF) == before
+
+
+def test_rows_that_differ_in_what_is_missing_are_no_repeats(spark):
+    rows = notices(spark, [notice("M1", city="CA"), notice("M1", state="CA"), notice("M1", state="CA"), notice(None, raw_id="r")])
+    handler = LandingAuditHandler(StarStore(spark, storage.fresh_path(spark, "audit")))
+    handler.apply(rows, [Landed(DAY, "")], None)
+    row = handler.audit().first()
+    assert (row["landed_at"], row["rows"], row["notices"], row["exact_repeats"], row["stale_rows"]) == (DAY, 4, 1, 1, 0)
