@@ -498,7 +498,9 @@ def data_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notice_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten locations per district and quarter whose notices rose most."""
-    return monitoring.notice_hotspots(published_star(spark, data_dir))
+    star = published_star(spark, data_dir)
+    with storage.small_tasks(spark, notices(spark, data_dir)):
+        return storage.stored(monitoring.notice_hotspots(star), "hotspots")
 
 
 def nowcast_recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
