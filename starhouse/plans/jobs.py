@@ -357,7 +357,9 @@ def approx_top_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts of the star's invariants."""
-    return integrity.star_integrity(published_star(spark, data_dir), current(spark, data_dir))
+    star = published_star(spark, data_dir)
+    with storage.small_tasks(spark, notices(spark, data_dir)):
+        return storage.stored(integrity.star_integrity(star, current(spark, data_dir, *REASON_FLAGS)), "integrity")
 
 
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
