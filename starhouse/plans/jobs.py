@@ -280,7 +280,9 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct version of each notice with its changed columns."""
-    return history.notice_version_history(notices(spark, data_dir))
+    feed = notices(spark, data_dir)
+    with storage.small_tasks(spark, feed):
+        return storage.stored(history.notice_version_history(feed), "version-history")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
