@@ -114,19 +114,25 @@ def corpus_vocabulary(texts: DataFrame) -> Vocabulary:
 
 def add_rows(out: np.ndarray, index: np.ndarray, rows: np.ndarray, times: int = 1) -> None:
     """Set each row of ``out`` to the sum of the ``rows`` with its index; each row has ``times`` indices in a row."""
-    out[:] = 0
-    order = np.argsort(index, kind="stable")  # a radix sort, since the indices have 16 bits
-    ordered = index[order]
-    begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    out[ordered[begins]] = np.add.reduceat(rows[order // times], begins, axis=0)
+    index, columns = index.astype(np.intp), np.ascontiguousarray(rows.T, dtype=np.float64)
+    # Column by column, which takes half the time of adding up sorted rows.
+    out[:] = np.array([np.bincount(index, np.repeat(column, times), len(out)) for column in columns]).T
 
 
-def softmax(logits: np.ndarray) -> np.ndarray:
+def softmax(logits: np.ndarray, total: float = 1) -> np.ndarray:
+    """Probabilities by row, scaled to this ``total``."""
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    logits *= total / logits.sum(axis=1, keepdims=True)
     return logits
 
 
+def log_softmax(logits: np.ndarray, picked: np.ndarray) -> np.ndarray:
+    """Log-probability of the column picked in each row."""
+    own = logits[np.arange(len(picked)), picked]
+    np.exp(logits, out=logits)
+    return own - np.log(logits.sum(axis=1))
+
+
 class Network:
     """Position-wise embeddings of the neighbours, one hidden layer, a softmax over groups and one over places.
 
@@ -157,11 +163,19 @@ class Network:
         return network
 
     def predict(self, around: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The hidden layer as the groups and as the places see it, and the probabilities of both."""
+        """The hidden layer as the groups and as the places see it, and the logits of both."""
         inputs, shift, to_group, group_bias, scale, to_place, place_bias = self.parts
-        hidden = np.tanh(sum(inputs[k][around[:, k]] for k in range(len(PLACES))) + shift)
-        scaled = hidden * (1 + scale[group])
-        return hidden, scaled, softmax(hidden @ to_group + group_bias), softmax(scaled @ to_place + place_bias[group])
+        hidden = inputs[0].take(around[:, 0], axis=0)
+        for k in range(1, len(PLACES)):
+            hidden += inputs[k].take(around[:, k], axis=0)
+        hidden += shift
+        np.tanh(hidden, out=hidden)
+        scaled = (1 + scale).take(group, axis=0)
+        scaled *= hidden
+        groups, places = hidden @ to_group, scaled @ to_place
+        groups += group_bias
+        places += place_bias.take(group, axis=0)
+        return hidden, scaled, groups, places
 
     def log_probability(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
         out = np.empty(len(classes))
@@ -169,8 +183,7 @@ class Network:
             part = slice(at, at + BLOCK)
             group, place = np.divmod(classes[part], IN_GROUP)
             _, _, groups, places = self.predict(around[part], group)
-            each = np.arange(len(group))
-            out[part] = np.log(np.maximum(groups[each, group], 1e-30)) + np.log(np.maximum(places[each, place], 1e-30))
+            out[part] = log_softmax(groups, group) + log_softmax(places, place)
         return out
 
     def train(self, around: np.ndarray, classes: np.ndarray) -> None:
@@ -183,11 +196,9 @@ class Network:
             self.step += 1
             x, (group, place) = around[at : at + BATCH], np.divmod(classes[at : at + BATCH].astype(np.int16), IN_GROUP)
             hidden, scaled, groups, places = self.predict(x, group)
-            each = np.arange(len(x))
-            groups[each, group] -= 1
-            places[each, place] -= 1
-            groups /= len(x)
-            places /= len(x)
+            each, share = np.arange(len(x)), 1 / len(x)
+            for found, right in ((softmax(groups, share), group), (softmax(places, share), place)):
+                found[each, right] -= share
             from_place = places @ to_place.T
             back = (groups @ to_group.T + from_place * (1 + scale[group])) * (1 - hidden**2)
             add_rows(slopes.parts[0].reshape(-1, HIDDEN), (x + tables).ravel(), back, len(PLACES))
