@@ -409,18 +409,22 @@ def extend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_reason_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch notice's reason group after the bridge is extended."""
-    delta = applied_changes(spark, data_dir).fact_delta
+    delta = fact_delta(spark, data_dir)
     return delta.select(F.col("eviction_key").alias("eviction_id"), "reason_group_key")
 
 
 def fact_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows of the change batch against the extended dimensions."""
-    return applied_changes(spark, data_dir).fact_delta
+    """Fact rows of the change batch against the extended dimensions, written as a new staging table."""
+    feed = notices(spark, data_dir)
+    with storage.small_tasks(spark, feed):
+        return storage.stored(applied_changes(spark, data_dir).fact_delta, "staging-facts")
 
 
 def merge_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete snapshot's facts with the change batch's facts upserted."""
-    return applied_changes(spark, data_dir).star["fact_evictions"]
+    feed = notices(spark, data_dir)
+    with storage.small_tasks(spark, feed):
+        return storage.stored(applied_changes(spark, data_dir).star["fact_evictions"], "merged-facts")
 
 
 def merge_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
-from builders import notice, notices
+from builders import districts, neighborhoods, notice, notices
 from starhouse import storage
 from starhouse.operators.current import keep_latest
+from starhouse.plans import jobs
 from starhouse.plans.store import StarStore
 from starhouse.streaming.snapshots import Landed, LandingAuditHandler
 
@@ -39,3 +40,21 @@ def test_rows_that_differ_in_what_is_missing_are_no_repeats(spark):
     handler.apply(rows, [Landed(DAY, "")], None)
     row = handler.audit().first()
     assert (row["landed_at"], row["rows"], row["notices"], row["exact_repeats"], row["stale_rows"]) == (DAY, 4, 1, 1, 0)
+
+
+def test_staged_facts_are_written_in_as_many_tasks_as_the_feed_needs(spark, tmp_path, monkeypatch):
+    rows = [notice(f"M{i}", city=f"C{i % 7}", landed=DAY + dt.timedelta(days=i % 2)) for i in range(60)]
+    notices(spark, rows).write.parquet(str(tmp_path / "notice_feed.parquet"))
+    districts(spark, [("1", {})]).write.parquet(str(tmp_path / "district_census.parquet"))
+    neighborhoods(spark, [("A", "a")]).write.parquet(str(tmp_path / "neighborhood_census.parquet"))
+    feed = spark.read.parquet(str(tmp_path / "notice_feed.parquet"))
+    monkeypatch.setattr(storage, "SHUFFLE_BYTES", storage.file_bytes(feed) // 12)
+    partitions, write = {}, storage.stored
+
+    def stored(df, name):
+        partitions[name] = int(spark.conf.get(storage.SHUFFLE_CONF))
+        return write(df, name)
+
+    monkeypatch.setattr(storage, "stored", stored)
+    assert {r.eviction_key for r in jobs.fact_delta(spark, str(tmp_path)).collect()} == {f"M{i}" for i in range(1, 60, 2)}
+    assert partitions["staging-facts"] >= 12
